@@ -31,13 +31,13 @@ def parse_sheet_date(col) -> Column:
     s = _c(col)
     return (
         F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-               F.try_to_date(s, F.lit("yyyy-MM-dd")))
+               F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
               F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))
         .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-              F.try_to_date(s, F.lit("MM/dd/yyyy")))
+              F.try_to_date(s, "MM/dd/yyyy"))
         .when(s.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"),
-              F.try_to_date(s, F.lit("dd-MMM-yyyy")))
+              F.try_to_date(s, "dd-MMM-yyyy"))
         .when(s.rlike(r"^[0-9]{4,6}$"),
               F.date_add(F.lit(SHEET_EPOCH).cast("date"), s.cast("int")))
     )
