@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from studiobook.sources.sinks import CSV_OPTIONS
+from studiobook.sources.sinks import read_options
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
@@ -18,7 +18,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     all typed fields null, so it can be routed to a quarantine table.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt_col, T.StringType())])
-    raw = (spark.read.schema(full).options(**CSV_OPTIONS)
+    raw = (spark.read.schema(full).options(**read_options())
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", corrupt_col)
            .option("enforceSchema", "false")

@@ -63,6 +63,19 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def read_options() -> dict:
+    """CSV_OPTIONS for reading.
+
+    An empty field reads as null and a quoted empty field as the empty
+    string: the parser reports an empty field as missing, so ``nullValue`` is
+    set to a control character that never occurs in exported text, and the
+    quoted empty field no longer matches it.
+    """
+    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    opts["nullValue"] = "\u0001"
+    return opts
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by :func:`export_csv`."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**read_options()).csv(path)
