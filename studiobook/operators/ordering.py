@@ -62,7 +62,8 @@ def dense_index(ids: DataFrame, id_col: str, index_col: str = "idx") -> DataFram
 
 def running_totals(df: DataFrame, group_col: str, bucket_col: str,
                    order_cols: list[str], sum_cols: dict[str, Column],
-                   seq_col: str = "seq") -> DataFrame:
+                   seq_col: str = "seq", distinct_on: list[str] | None = None,
+                   groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Sequence number and running sums within ``group_col`` in ``order_cols`` order.
 
     ``bucket_col`` must grow with the order (for example the day of a
@@ -70,27 +71,40 @@ def running_totals(df: DataFrame, group_col: str, bucket_col: str,
     (group, bucket) slice, and only one summary row per slice is ordered per
     group, so a group holding a large share of all rows still spreads over
     many tasks.
+
+    ``distinct_on`` names a key whose rows are exact copies; they are removed
+    after the shuffle by (group, bucket), where copies already meet, so no
+    shuffle by that key is needed.  ``groups`` (one column, ``group_col``)
+    keeps only those groups; it is applied to the slice summaries, which are
+    far smaller than the rows.
+
+    Returns the numbered rows and the kept slice summaries (group, bucket).
     """
-    in_slice = (Window.partitionBy(group_col, bucket_col).orderBy(*order_cols)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = df.withColumn("_local_seq", F.row_number().over(
-        Window.partitionBy(group_col, bucket_col).orderBy(*order_cols)))
+    parted = df.repartition(group_col, bucket_col)
+    if distinct_on:
+        parted = parted.dropDuplicates([group_col, bucket_col, *distinct_on])
+    in_slice = Window.partitionBy(group_col, bucket_col).orderBy(*order_cols)
+    upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parted.withColumn("_local_seq", F.row_number().over(in_slice))
     for name, expr in sum_cols.items():
-        local = local.withColumn(f"_local_{name}", F.sum(expr).over(in_slice))
-    slices = df.groupBy(group_col, bucket_col).agg(
+        local = local.withColumn(f"_local_{name}", F.sum(expr).over(upto))
+    slices = parted.groupBy(group_col, bucket_col).agg(
         F.count("*").alias("_n"), *[F.sum(e).alias(f"_t_{n}") for n, e in sum_cols.items()])
+    if groups is not None:
+        slices = slices.join(groups, group_col, "left_semi")
     before = (Window.partitionBy(group_col).orderBy(bucket_col)
               .rowsBetween(Window.unboundedPreceding, -1))
-    slices = slices.select(
+    offsets = slices.select(
         group_col, bucket_col,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior_n"),
         *[F.sum(f"_t_{n}").over(before).alias(f"_prior_{n}") for n in sum_cols])
-    out = local.join(slices, [group_col, bucket_col])
+    out = local.join(offsets, [group_col, bucket_col])
     out = out.withColumn(seq_col, (F.col("_prior_n") + F.col("_local_seq")).cast("int"))
     for name in sum_cols:
         out = out.withColumn(name, F.col(f"_local_{name}") + F.coalesce(
             F.col(f"_prior_{name}"), F.lit(0)))
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+    return (out.drop(*[c for c in out.columns if c.startswith("_") and c != bucket_col]),
+            slices.select(group_col, bucket_col))
 
 
 def prefix_sum(df: DataFrame, order_col: str, value_col: str,
