@@ -8,7 +8,9 @@ from studiobook.operators import customers as cust_ops
 from studiobook.operators import details, popularity
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir
-from studiobook.sources.sinks import export_csv, read_exported_csv, write_snapshot
+from studiobook.sources.sinks import (
+    export_csv, read_exported_csv, table_checksum, write_snapshot,
+)
 
 # Reference SQL (DuckDB, tables as views under their names) for the summaries.
 MONTH_PACKAGE_POPULARITY_SQL = """
@@ -168,8 +170,8 @@ def build_popularity_artifacts(spark: SparkSession, root: str,
 def export_merged_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the denormalised bookings table and export it as one headed CSV folder.
 
-    The CSV is read back and compared with the stored table; a difference
-    fails the job.
+    The CSV is read back and compared with the stored table by row count and
+    hash sums (one scan each, no shuffle); a difference fails the job.
     """
     t = Tables(spark, root)
     folder = out or new_work_dir(spark, "merged-bookings")
@@ -178,8 +180,7 @@ def export_merged_bookings(spark: SparkSession, root: str, out: str | None = Non
                                t.addons), f"{folder}/table")
     export_csv(merged, f"{folder}/csv")
     back = read_exported_csv(spark, f"{folder}/csv", merged.schema)
-    diff = merged.exceptAll(back).limit(1).count() + back.exceptAll(merged).limit(1).count()
-    if diff:
+    if table_checksum(merged) != table_checksum(back):
         raise RuntimeError("merged bookings CSV does not read back equal to the table")
     return merged
 

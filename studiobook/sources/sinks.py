@@ -7,6 +7,7 @@ new snapshot folder and never overwrites a path it is reading.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -79,3 +80,18 @@ def read_options() -> dict:
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by :func:`export_csv`."""
     return spark.read.schema(schema).options(**read_options()).csv(path)
+
+
+def table_checksum(df: DataFrame) -> tuple:
+    """Row count and two order-free hash sums of all rows.
+
+    Equal checksums mean equal multisets of rows up to a hash collision; it
+    costs one scan and no shuffle, unlike a full set difference.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    wide = "decimal(38,0)"
+    row = df.agg(F.count("*").alias("n"),
+                 F.sum(F.xxhash64(*cols).cast(wide)).alias("h1"),
+                 F.sum(F.hash(*cols).cast(wide) * F.lit(2 ** 31)
+                       + F.hash(F.lit("salt"), *cols).cast(wide)).alias("h2")).first()
+    return row["n"], row["h1"], row["h2"]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studiobook.operators import changes as change_ops
 from studiobook.schemas import BOOKING_CHANGES, BOOKING_STATE
 from studiobook.sources.sinks import write_snapshot
-from studiobook.streaming.folds import max_merge, read_batch_outputs, write_batch_output
+from studiobook.streaming.folds import trigger_options, max_merge, read_batch_outputs, write_batch_output
 
 FOLD_COLUMNS = ["anchor", "last_update", *[f"upd_{f}" for f in change_ops.FIELDS]]
 
@@ -33,11 +33,11 @@ def fold_schema(spark: SparkSession):
 
 
 def start_change_stream(spark: SparkSession, source: str, fold_root: str, checkpoint: str,
-                        max_files_per_trigger: int = 1,
+                        max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Stream change files from ``source`` into per-batch folds under ``fold_root``."""
     stream = (spark.readStream.schema(BOOKING_CHANGES)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+              .options(**trigger_options(max_files_per_trigger)).parquet(source))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(_fold(batch), fold_root, batch_id)

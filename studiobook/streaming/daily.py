@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studiobook.schemas import BOOKING_CHANGES, MONEY_SUM
-from studiobook.streaming.folds import read_batch_outputs, write_batch_output
+from studiobook.streaming.folds import read_batch_outputs, trigger_options, write_batch_output
 
 LATENESS = "24 hours"
 
@@ -36,12 +36,12 @@ def wall_clock_instant(col: str):
 
 
 def start_daily_streams(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        lateness: str = LATENESS, max_files_per_trigger: int = 1,
+                        lateness: str = LATENESS, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> list[StreamingQuery]:
     """Start the counting stream and the late side-output stream."""
     def read():
         return (spark.readStream.schema(BOOKING_CHANGES)
-                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+                .options(**trigger_options(max_files_per_trigger)).parquet(source)
                 .where(F.lower(F.trim("op")) == "insert"))
 
     on_time = (read().where(~_late(lateness=lateness))

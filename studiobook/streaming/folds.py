@@ -25,3 +25,9 @@ def read_batch_outputs(spark, root: str, schema) -> DataFrame:
 def max_merge(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per ``key``, the maximum of every column: how folds from batches combine."""
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
+
+
+def trigger_options(max_files_per_trigger: int | None) -> dict:
+    """File-source options: all new files per batch unless a cap is given."""
+    return {} if max_files_per_trigger is None else {
+        "maxFilesPerTrigger": str(max_files_per_trigger)}

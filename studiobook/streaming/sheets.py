@@ -18,7 +18,7 @@ from studiobook.operators import sheet
 from studiobook.plans.loading import typed_rows
 from studiobook.schemas import SHEET_ROWS, TYPED_SHEET_ROWS
 from studiobook.sources.sinks import write_snapshot
-from studiobook.streaming.folds import read_batch_outputs, write_batch_output
+from studiobook.streaming.folds import read_batch_outputs, trigger_options, write_batch_output
 
 _ORDER = ("source_file", "source_row")
 _REST = [c for c in TYPED_SHEET_ROWS.names if c not in _ORDER and c != "booking_ref"]
@@ -29,11 +29,11 @@ def _fold(valid: DataFrame) -> DataFrame:
 
 
 def start_sheet_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       max_files_per_trigger: int = 1,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Stream sheet-row files from ``source``; store folds and quarantine under ``out``."""
     stream = (spark.readStream.schema(SHEET_ROWS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+              .options(**trigger_options(max_files_per_trigger)).parquet(source))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         checked = typed_rows(batch).persist()
