@@ -167,3 +167,41 @@ def approx_total_quantiles(bookings: DataFrame, accuracy: int = 10000) -> DataFr
             .select("package_id", "n",
                     *[F.col("_q")[i].cast("double").alias(n)
                       for i, n in enumerate(("p50", "p90", "p99"))]))
+
+
+def lead_time_by_channel(bookings: DataFrame) -> DataFrame:
+    """Per session month and channel: bookings and days booked ahead (created to session)."""
+    b = distinct_bookings(bookings.select("booking_id", "channel", "session_at", "created_at"))
+    lead = F.datediff(session_date("session_at"), session_date("created_at"))
+    return (b.groupBy(month_start("session_at").alias("month"), "channel")
+            .agg(F.count("*").alias("n_bookings"),
+                 F.avg(lead).cast("double").alias("mean_lead_days"),
+                 F.max(lead).cast("int").alias("max_lead_days"),
+                 (F.count_if(lead == 0) / F.count("*")).cast("double")
+                 .alias("same_day_share")))
+
+
+def outcome_rates_by_package(bookings: DataFrame) -> DataFrame:
+    """Per month and package: bookings, cancellations and no-shows, with their rates."""
+    b = distinct_bookings(bookings.select("booking_id", "package_id", "session_at", "status"))
+    status = F.lower(F.trim("status"))
+    return (b.where(F.col("package_id").isNotNull())
+            .groupBy(month_start("session_at").alias("month"), "package_id")
+            .agg(F.count("*").alias("n_bookings"),
+                 F.count_if(status == "cancelled").alias("n_cancelled"),
+                 F.count_if(status == "no_show").alias("n_no_show"))
+            .withColumn("cancel_rate", F.col("n_cancelled") / F.col("n_bookings"))
+            .withColumn("no_show_rate", F.col("n_no_show") / F.col("n_bookings")))
+
+
+def branch_of(source_file) -> F.Column:
+    """The branch folder of an export path such as ``exports/<branch>/bookings_2024_01.xlsx``."""
+    return F.nullif(F.regexp_extract(source_file, r"^exports/([^/]+)/", 1), F.lit(""))
+
+
+def branch_monthly_revenue(staged: DataFrame) -> DataFrame:
+    """Per branch and booking month: staged sheet bookings and their revenue."""
+    return (staged.groupBy(branch_of(F.col("source_file")).alias("branch"),
+                           F.trunc("booking_date", "month").alias("month"))
+            .agg(F.count("*").alias("n_bookings"),
+                 F.sum("total").cast(MONEY_SUM).alias("revenue")))

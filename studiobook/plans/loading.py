@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from studiobook.functions import normalise_email, normalise_name
 from studiobook.functions import session_date
 from studiobook.operators import customers as cust_ops
-from studiobook.operators import sheet
+from studiobook.operators import reports, sheet
 from studiobook.plans.common import Tables
 from studiobook.schemas import LOADED_BOOKINGS
 from studiobook.session import new_work_dir
@@ -164,6 +164,14 @@ SELECT booking_id, customer_id, package_id, d, total, status, 'table'
 FROM b WHERE booking_id NOT IN (SELECT booking_id FROM s)
 """
 
+BRANCH_MONTHLY_REVENUE_SQL = f"""
+WITH d AS ({DEDUPE_SHEET_ROWS_SQL})
+SELECT nullif(regexp_extract(source_file, '^exports/([^/]+)/', 1), '') AS branch,
+       CAST(date_trunc('month', booking_date) AS DATE) AS month, count(*) AS n_bookings,
+       CAST(sum(total) AS DECIMAL(28,2)) AS revenue
+FROM d GROUP BY ALL
+"""
+
 
 # ---------------------------------------------------------------------------
 # Steps
@@ -362,3 +370,8 @@ def etl_load_bookings(spark: SparkSession, root: str, out: str | None = None) ->
                               t.booking_addon_lines, folder)
     return result.bookings
 
+
+
+def branch_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sheet bookings and revenue per branch and month, the branch from the export path."""
+    return reports.branch_monthly_revenue(dedupe_sheet_rows(spark, root))

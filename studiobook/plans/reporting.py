@@ -108,6 +108,26 @@ all_p AS (SELECT c.customer_id, coalesce(p.person_id, c.customer_id) AS person_i
 SELECT customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS group_size FROM all_p
 """
 
+BOOKING_LEAD_TIME_BY_CHANNEL_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, channel, session_at, created_at FROM bookings),
+l AS (SELECT *, CAST(session_at AS DATE) - CAST(created_at AS DATE) AS lead FROM b)
+SELECT CAST(date_trunc('month', session_at) AS DATE) AS month, channel, count(*) AS n_bookings,
+       CAST(avg(lead) AS DOUBLE) AS mean_lead_days, CAST(max(lead) AS INTEGER) AS max_lead_days,
+       count(*) FILTER (WHERE lead = 0) / count(*) AS same_day_share
+FROM l GROUP BY ALL
+"""
+
+NO_SHOW_RATE_BY_PACKAGE_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, package_id, session_at, lower(trim(status, ' ')) AS s
+           FROM bookings WHERE package_id IS NOT NULL)
+SELECT CAST(date_trunc('month', session_at) AS DATE) AS month, package_id,
+       count(*) AS n_bookings, count(*) FILTER (WHERE s = 'cancelled') AS n_cancelled,
+       count(*) FILTER (WHERE s = 'no_show') AS n_no_show,
+       count(*) FILTER (WHERE s = 'cancelled') / count(*) AS cancel_rate,
+       count(*) FILTER (WHERE s = 'no_show') / count(*) AS no_show_rate
+FROM b GROUP BY ALL
+"""
+
 
 def search_customers(spark: SparkSession, root: str, text: str = "mar", limit: int = 50,
                      offset: int = 0) -> DataFrame:
@@ -167,3 +187,13 @@ def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
 def link_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     """People as connected groups of accounts sharing an email or a phone."""
     return cust_ops.link_customer_identities(Tables(spark, root).customers)
+
+
+def booking_lead_time_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead customers book, per session month and sales channel."""
+    return reports.lead_time_by_channel(Tables(spark, root).bookings)
+
+
+def no_show_rate_by_package(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation and no-show rates per package and month."""
+    return reports.outcome_rates_by_package(Tables(spark, root).bookings)
