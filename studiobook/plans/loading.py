@@ -339,10 +339,11 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
     dimension = write_snapshot(cust_ops.build_customer_dimension(staged, customers),
                                f"{out}/dimension")
     cust_ops.check_new_ids(dimension, customers)
-    all_customers = write_snapshot(
-        conform(customers, customers.schema).unionByName(
-            conform(cust_ops.new_accounts(dimension), customers.schema)),
-        f"{out}/customers")
+    # Only the new accounts are stored; the customer table is the stored table
+    # plus them, so a load never copies every existing account.
+    added = write_snapshot(conform(cust_ops.new_accounts(dimension), customers.schema),
+                           f"{out}/new_customers")
+    all_customers = conform(customers, customers.schema).unionByName(added)
     resolved = resolve_keys(staged, dimension, packages)
     bridge, unmatched = sheet.explode_addons(staged, addons)
     write_snapshot(unmatched, f"{out}/unmatched_addons")
