@@ -191,10 +191,18 @@ def coerce_sheet_types(spark: SparkSession, root: str) -> DataFrame:
     return sheet.coerce_sheet_types(clean_sheet_rows(spark, root))
 
 
-def validate_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every typed sheet row with its rejection reasons and validity."""
-    return (typed_rows(Tables(spark, root).sheet_rows)
-            .select("source_file", "source_row", "booking_ref", "valid", "reasons"))
+def validate_sheet_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every typed sheet row with its rejection reasons and validity.
+
+    Stores the checked rows once, then the quarantine of rejected rows (all
+    columns, reasons and lineage) and the valid rows for de-duplication.
+    """
+    folder = out or new_work_dir(spark, "sheet-validation")
+    checked = write_snapshot(typed_rows(Tables(spark, root).sheet_rows), f"{folder}/checked")
+    valid, rejected = sheet.split_valid(checked)
+    write_snapshot(rejected, f"{folder}/quarantine")
+    write_snapshot(valid, f"{folder}/valid")
+    return checked.select("source_file", "source_row", "booking_ref", "valid", "reasons")
 
 
 def dedupe_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
