@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.schemas import BOOKING_STATE
-from studiobook.sources.tables import distinct_changes
 
 FIELDS = ("customer_id", "package_id", "session_at", "status", "total")
 STATE_COLUMNS = tuple(f.name for f in BOOKING_STATE.fields)
@@ -35,13 +34,18 @@ def booking_state(bookings: DataFrame) -> DataFrame:
 
 
 def change_events(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored rows (phase 0) and deduplicated changes (phase 1) as one event table."""
+    """Stored rows (phase 0) and changes (phase 1) as one event table.
+
+    Redelivered changes are exact copies; the per-booking maxima of
+    :func:`fold_aggregates` absorb them, so they apply once without a shuffle
+    by change_id.
+    """
     stored = state.select(
         "booking_id", F.lit(0).alias("phase"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"), F.lit("stored").alias("op"),
         *FIELDS, "last_change_id")
-    feed = distinct_changes(changes).select(
+    feed = changes.select(
         "booking_id", F.lit(1).alias("phase"), "changed_at", "change_id",
         F.lower(F.trim("op")).alias("op"), *FIELDS,
         F.col("change_id").alias("last_change_id"))

@@ -39,13 +39,3 @@ def read_table(spark: SparkSession, root: str, name: str,
 def distinct_bookings(bookings: DataFrame) -> DataFrame:
     """One row per booking_id; rows that share a booking_id are copies."""
     return bookings.dropDuplicates(["booking_id"])
-
-
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id; redelivered changes are exact copies."""
-    return changes.dropDuplicates(["change_id"])
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Add-on lines with exact repeats once."""
-    return lines.distinct()
