@@ -14,14 +14,22 @@ def lines_per_booking(lines: DataFrame) -> DataFrame:
     """Add-on lines summed per (booking_id, addon_id), exact repeats once.
 
     ``quantity`` is the sum; ``amount`` the sum of non-null amounts, null when
-    none was recorded.  Lines are clustered by booking_id once, so removing
-    repeats, summing and the later join on booking_id share one shuffle.
+    none was recorded.  Each task first collects the distinct lines of each
+    (booking, add-on) it holds, so copies collapse before the shuffle, however
+    many there are; the sums then run over the few distinct lines.
     """
-    return (lines.select("booking_id", "addon_id", "quantity", "amount", "added_at")
-            .repartition("booking_id").distinct()
-            .groupBy("booking_id", "addon_id")
-            .agg(F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum("amount").cast(MONEY_SUM).alias("amount")))
+    line = F.struct("quantity", "amount", "added_at")
+    priced = F.filter("_lines", lambda x: x["amount"].isNotNull())
+    return (lines.groupBy("booking_id", "addon_id")
+            .agg(F.collect_set(line).alias("_lines"))
+            .select("booking_id", "addon_id",
+                    F.aggregate("_lines", F.lit(0).cast("bigint"),
+                                lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)))
+                    .alias("quantity"),
+                    F.when(F.size(priced) > 0,
+                           F.aggregate(priced, F.lit(0).cast(MONEY_SUM),
+                                       lambda acc, x: (acc + x["amount"]).cast(MONEY_SUM)))
+                    .alias("amount")))
 
 
 def booking_months(bookings: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def dense_index(ids: DataFrame, id_col: str, index_col: str = "idx") -> DataFram
 
 def running_totals(df: DataFrame, group_col: str, bucket_col: str,
                    order_cols: list[str], sum_cols: dict[str, Column],
-                   seq_col: str = "seq", distinct_on: list[str] | None = None,
+                   seq_col: str = "seq",
                    groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Sequence number and running sums within ``group_col`` in ``order_cols`` order.
 
@@ -72,17 +72,14 @@ def running_totals(df: DataFrame, group_col: str, bucket_col: str,
     group, so a group holding a large share of all rows still spreads over
     many tasks.
 
-    ``distinct_on`` names a key whose rows are exact copies; they are removed
-    after the shuffle by (group, bucket), where copies already meet, so no
-    shuffle by that key is needed.  ``groups`` (one column, ``group_col``)
+    Copies must be removed before: a shuffle by (group, bucket) moves raw
+    rows.  ``groups`` (one column, ``group_col``)
     keeps only those groups; it is applied to the slice summaries, which are
     far smaller than the rows.
 
     Returns the numbered rows and the kept slice summaries (group, bucket).
     """
     parted = df.repartition(group_col, bucket_col)
-    if distinct_on:
-        parted = parted.dropDuplicates([group_col, bucket_col, *distinct_on])
     in_slice = Window.partitionBy(group_col, bucket_col).orderBy(*order_cols)
     upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = parted.withColumn("_local_seq", F.row_number().over(in_slice))

@@ -37,15 +37,16 @@ def customer_history(customers: DataFrame, bookings: DataFrame) -> DataFrame:
 
     A customer without bookings gets one row with seq 0.  Numbering runs per
     (customer, day) slice and is offset by the earlier days, so a customer
-    holding a large share of all bookings does not land in one task; copies
-    of a booking are dropped inside that same shuffle.
+    holding a large share of all bookings does not land in one task.  Copies
+    are removed first by an aggregation that combines them map-side.
     """
-    b = (bookings.select("booking_id", "customer_id", "session_at", "package_id", "total")
+    b = (distinct_bookings(bookings.select("booking_id", "customer_id", "session_at",
+                                           "package_id", "total"))
          .withColumn("_day", session_date("session_at")))
     numbered, slices = running_totals(
         b, "customer_id", "_day", ["session_at", "booking_id"],
         {"running_spend": F.coalesce(F.col("total"), F.lit(0).cast("decimal(18,2)"))},
-        distinct_on=["booking_id"], groups=customers.select("customer_id"))
+        groups=customers.select("customer_id"))
     booked = numbered.select("customer_id", "booking_id", "session_at", "package_id",
                              "total", "seq",
                              F.col("running_spend").cast(MONEY_SUM).alias("running_spend"))
