@@ -118,7 +118,7 @@ def fit_and_store(t: Tables, folder: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training customers, save the pipeline, return it with the test rows."""
     rows = _with_split(t).checkpoint()
     model = renewal.fit_renewal(rows.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     return model, rows.where(F.col("split") == "test")
 
 

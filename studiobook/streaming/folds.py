@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``root/batch_id=<id>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    """Append one micro-batch's rows under ``root/batch_id=<id>``.
+
+    A batch replayed after a failure appends the same rows again; every
+    reader merges by maximum or keeps one row per key, so the repeat changes
+    nothing and no earlier output is ever deleted.
+    """
+    df.write.mode("append").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batch_outputs(spark, root: str, schema) -> DataFrame:
