@@ -114,9 +114,9 @@ WITH d AS ({DEDUPE_SHEET_ROWS_SQL}),
 e AS (SELECT lower(trim(email, ' ')) AS email, customer_name, source_file, source_row FROM d),
 n AS (SELECT email, arg_max(customer_name, (source_file, source_row))
         FILTER (WHERE customer_name IS NOT NULL) AS sheet_name FROM e GROUP BY ALL),
-a AS (SELECT lower(trim(email, ' ')) AS email, min(customer_id) AS cid,
-             arg_min(full_name, customer_id) AS full_name
-      FROM customers WHERE email IS NOT NULL GROUP BY ALL)
+m AS (SELECT lower(trim(email, ' ')) AS email, min(customer_id) AS cid
+      FROM customers WHERE email IS NOT NULL GROUP BY ALL),
+a AS (SELECT m.email, m.cid, c.full_name FROM m JOIN customers c ON c.customer_id = m.cid)
 SELECT n.email,
   coalesce(a.cid, CAST(('0x' || substr(md5(n.email), 1, 15)) AS BIGINT)) AS customer_id,
   coalesce(n.sheet_name, trim(regexp_replace(a.full_name, '[ \\t\\r\\n]+', ' ', 'g'), ' '))

@@ -1,4 +1,6 @@
-"""Sheet layout handling: header mapping and old batch layouts."""
+"""Sheet layout handling: header mapping, old batch layouts, validation, identities."""
+
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +74,27 @@ def test_validation_reasons_and_counts(spark):
     assert counts == {"a": (3, 1, 2, 0), "b": (4, 3, 0, 1)}
     assert checked.where(F.col("valid")).count() + checked.where(~F.col("valid")).count() == 7
     assert validate_rows(checked.drop("valid", "reasons")).count() == 7
+
+
+def test_dimension_takes_the_smallest_accounts_name(spark):
+    import datetime as dt
+    from studiobook.operators.customers import build_customer_dimension
+    from studiobook.schemas import CUSTOMERS, TYPED_SHEET_ROWS
+    at = dt.datetime(2020, 1, 1)
+    # Made-up accounts: two share an email in different case; the older has no name.
+    customers = spark.createDataFrame(
+        [(5, None, "Ann@X.co ", None, None, None, at), (9, "Ann  B", "ann@x.co", None, None,
+                                                          None, at),
+         (7, "  Cy   D ", "cy@x.co", None, None, None, at)], CUSTOMERS)
+    staged = spark.createDataFrame(
+        [("f1", 2, 1, None, "ann@x.co", None, None, None, None, None, None, None),
+         ("f1", 3, 2, None, "cy@x.co", None, None, None, None, None, None, None),
+         ("f2", 2, 3, "Cy New", "cy@x.co", None, None, None, None, None, None, None),
+         ("f1", 4, 4, "Dee", "dee@x.co", None, None, None, None, None, None, None)],
+        TYPED_SHEET_ROWS)
+    dim = {r["email"]: r for r in build_customer_dimension(staged, customers).collect()}
+    assert (dim["ann@x.co"]["customer_id"], dim["ann@x.co"]["name"]) == (5, None)
+    assert (dim["cy@x.co"]["customer_id"], dim["cy@x.co"]["name"]) == (7, "Cy New")
+    assert dim["dee@x.co"]["is_new"] and dim["dee@x.co"]["name"] == "Dee"
+    expected = int(hashlib.md5(b"dee@x.co").hexdigest()[:15], 16)
+    assert dim["dee@x.co"]["customer_id"] == expected
