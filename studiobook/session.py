@@ -31,6 +31,34 @@ def local_session(app_name: str = "studiobook", cores: int = 8,
     )
 
 
+def cluster_settings(total_cores: int, input_bytes: int | None = None,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings the jobs are tuned for on a large cluster.
+
+    Shuffles start with enough partitions for ``input_bytes`` at about
+    ``partition_bytes`` each (at least four per core) and AQE coalesces the
+    small ones and splits skewed join partitions at run time.  Broadcasts
+    stay behind Spark's size check; catalogues and per-month aggregates fit
+    under it, customer and booking tables never do.  Set
+    ``spark.checkpoint.dir`` to a shared folder as well.
+    """
+    by_size = (input_bytes // partition_bytes + 1) if input_bytes else 0
+    partitions = max(4 * total_cores, by_size)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder that holds checkpoints and stored results.
 

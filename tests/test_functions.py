@@ -63,3 +63,12 @@ def test_money_layouts(spark):
 def test_phone_digits(spark):
     assert _one_col(spark, ["(555) 673 778160", "+555 662320511", None], phone_digits) == [
         "555673778160", "555662320511", None]
+
+
+def test_cluster_settings_scale_with_input():
+    from studiobook.session import cluster_settings
+    small = cluster_settings(100)
+    big = cluster_settings(8000, input_bytes=100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 400
+    assert int(big["spark.sql.shuffle.partitions"]) > 400_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
