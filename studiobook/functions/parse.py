@@ -18,7 +18,7 @@ def _c(col) -> Column:
 def parse_booking_ref(col) -> Column:
     """``BK-123``, ``bk-123`` or ``123`` as a bigint; anything else is null."""
     digits = F.regexp_replace(_c(col), r"^(?i)bk-", "")
-    return F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.cast("bigint"))
 
 
 def parse_sheet_date(col) -> Column:
@@ -30,15 +30,15 @@ def parse_sheet_date(col) -> Column:
     """
     s = _c(col)
     return (
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date(s, "yyyy-MM-dd"))
-        .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
               F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+        .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
               F.try_to_date(s, "MM/dd/yyyy"))
-        .when(s.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"),
+        .when(s.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"),
               F.try_to_date(s, "dd-MMM-yyyy"))
-        .when(s.rlike(r"^[0-9]{4,6}$"),
+        .when(s.rlike(r"^[0-9]{4,6}\z"),
               F.date_add(F.lit(SHEET_EPOCH).cast("date"), s.cast("int")))
     )
 
@@ -51,4 +51,4 @@ def parse_money(col) -> Column:
     optionally a point with one or two digits.
     """
     s = F.regexp_replace(F.regexp_replace(_c(col), r"^(\$|[Pp][Hh][Pp]) *", ""), ",", "")
-    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), s.try_cast(MONEY))
+    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), s.try_cast(MONEY))

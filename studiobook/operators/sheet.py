@@ -27,7 +27,7 @@ REASONS = ("missing_ref", "missing_email", "bad_email", "missing_date",
            "missing_total", "negative_total")
 
 # One '@' with text before it, a dot somewhere after it, and no spaces.
-EMAIL_PATTERN = r"^[^@ ]+@[^@ ]*\.[^@ ]*$"
+EMAIL_PATTERN = r"^[^@ ]+@[^@ ]*\.[^@ ]*\z"
 
 
 def header_key(header: str) -> str:
