@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from studiobook.operators import customers as cust_ops
 from studiobook.operators import details, popularity
 from studiobook.plans.common import Tables
-from studiobook.session import new_work_dir
+from studiobook.session import new_work_dir, work_root
 from studiobook.sources.sinks import (
     export_csv, read_exported_csv, table_checksum, write_snapshot,
 )
+from studiobook.sources.versions import commit_version, latest_version, new_version
 
 # Reference SQL (DuckDB, tables as views under their names) for the summaries.
 MONTH_PACKAGE_POPULARITY_SQL = """
@@ -138,17 +139,20 @@ def build_popularity_artifacts(spark: SparkSession, root: str,
                                out: str | None = None) -> DataFrame:
     """Compute and store the four monthly artifacts as one new version.
 
-    The package popularity is stored first and the co-occurrence attach rates
-    are computed from the stored copy, so the artifacts agree.  Each is also
+    The version goes below ``out`` (default: a fixed folder in the working
+    root) and replaces the previous one for readers of
+    :func:`read_popularity_artifact` once its manifest is written.  The package
+    popularity is stored first and the co-occurrence attach rates are
+    computed from the stored copy, so the artifacts agree.  Each is also
     exported as headed CSV.  Returns the stored package popularity.
     """
     t = Tables(spark, root)
-    version = out or new_work_dir(spark, "popularity-artifacts")
+    version = new_version(out or f"{work_root(spark)}/studiobook/popularity-artifacts")
     pkg = write_snapshot(popularity.month_package_popularity(t.bookings),
                          f"{version}/month_package_popularity")
     d = write_snapshot(details.booking_addon_details(t.booking_addon_lines, t.bookings,
                                                      t.addons),
-                       f"{version}/_booking_addon_details")
+                       f"{version}/booking_addon_details")
     stored = {
         "month_package_popularity": pkg,
         "month_addon_popularity": write_snapshot(
@@ -162,11 +166,19 @@ def build_popularity_artifacts(spark: SparkSession, root: str,
     }
     for name, df in stored.items():
         export_csv(df, f"{version}/csv/{name}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.parquet(f"{version}/_complete")
+    commit_version(spark, version, artifacts=",".join(ARTIFACTS))
     return pkg
 
 
+def read_popularity_artifact(spark: SparkSession, artifacts_root: str,
+                             name: str) -> DataFrame:
+    """Artifact ``name`` from the newest complete version below ``artifacts_root``."""
+    version = latest_version(spark, artifacts_root)
+    if version is None:
+        raise FileNotFoundError(f"no complete artifact version below {artifacts_root}")
+    return spark.read.parquet(f"{version}/{name}")
+
+
 def export_merged_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the denormalised bookings table and export it as one headed CSV folder.
 

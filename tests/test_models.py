@@ -133,3 +133,15 @@ def test_prepare_fails_when_data_ends_early(spark, planted_renewal_data):
     lines = spark.createDataFrame([], BOOKING_ADDON_LINES)
     with pytest.raises(ValueError):
         renewal.prepare_renewal(planted_renewal_data, lines, "2025-06-01", 180)
+
+
+def test_latest_recommender_version(spark, planted_recommender_data, tmp_path):
+    packages, train, test, pkgs = planted_recommender_data
+    model = recommender.fit_recommender(train)
+    root = str(tmp_path / "models")
+    from studiobook.sources.versions import latest_version
+    older = recommender.save_recommender(model, root)
+    newest = recommender.save_recommender(model, root)
+    assert older < newest and latest_version(spark, root) == newest
+    loaded = recommender.latest_recommender(spark, root)
+    assert loaded.mu == model.mu and loaded.customers.count() == model.customers.count()

@@ -102,3 +102,20 @@ def test_money_survives_csv(spark, tmp_path):
     assert read_exported_csv(spark, str(tmp_path / "m"), df.schema).first()[0] == \
         Decimal("-12.50")
     assert df.select(F.col("m") * 2).first()[0] == Decimal("-25.00")
+
+
+def test_versions_pick_the_newest_complete_one(spark, tmp_path):
+    from studiobook.sources.versions import commit_version, latest_version, new_version
+    root = str(tmp_path / "artifacts")
+    assert latest_version(spark, root) is None
+    first = new_version(root)
+    spark.range(3).write.parquet(f"{first}/t")
+    commit_version(spark, first)
+    second = new_version(root)
+    spark.range(5).write.parquet(f"{second}/t")
+    commit_version(spark, second)
+    unfinished = new_version(root)
+    spark.range(7).write.parquet(f"{unfinished}/t")
+    assert first < second < unfinished
+    assert latest_version(spark, root) == second
+    assert spark.read.parquet(f"{latest_version(spark, root)}/t").count() == 5
