@@ -21,6 +21,7 @@ from studiobook.functions import session_date
 from studiobook.operators.ratings import hash_split
 from studiobook.schemas import MONEY_SUM
 from studiobook.sources.tables import distinct_bookings
+from studiobook.sources.versions import commit_version, latest_version, new_version
 
 FEATURES = ("n_bookings", "total_spend", "mean_spend", "recency_days", "tenure_days",
             "mean_gap_days", "gap_missing", "n_packages", "addon_share")
@@ -139,3 +140,19 @@ def predict_renewal(model: PipelineModel, features: DataFrame,
     return scored.select("customer_id", *[c for c in ("label",) if c in features.columns],
                          prob.alias("probability"),
                          (prob >= threshold).alias("renews"))
+
+
+def store_renewal_model(spark, model: PipelineModel, root: str) -> str:
+    """Save the fitted pipeline as a new version below ``root``, with its feature list."""
+    version = new_version(root)
+    model.write().save(f"{version}/model")
+    commit_version(spark, version, features=",".join(FEATURES))
+    return version
+
+
+def latest_renewal_model(spark, root: str) -> PipelineModel:
+    """The newest complete renewal model below ``root``."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no complete renewal model below {root}")
+    return PipelineModel.load(f"{version}/model")

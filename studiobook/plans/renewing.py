@@ -115,10 +115,11 @@ def roc_auc_recency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_and_store(t: Tables, folder: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training customers, save the pipeline, return it with the test rows."""
+    """Fit on the training customers, store the pipeline as a new version below
+    ``folder/models``, and return it with the test rows."""
     rows = _with_split(t).checkpoint()
     model = renewal.fit_renewal(rows.where(F.col("split") == "train"))
-    model.write().save(f"{folder}/model")
+    renewal.store_renewal_model(t.spark, model, f"{folder}/models")
     return model, rows.where(F.col("split") == "test")
 
 
@@ -133,7 +134,7 @@ def evaluate_renewal_model(spark: SparkSession, root: str, out: str | None = Non
     """Threshold metrics and AUC of the stored model on the test customers."""
     folder = out or new_work_dir(spark, "renewal-evaluation")
     fit_and_store(Tables(spark, root), folder)
-    model = PipelineModel.load(f"{folder}/model")
+    model = renewal.latest_renewal_model(spark, f"{folder}/models")
     test = _with_split(Tables(spark, root)).where(F.col("split") == "test")
     scored = write_snapshot(renewal.predict_renewal(model, test)
                             .withColumnRenamed("probability", "score"), f"{folder}/scored")
@@ -153,7 +154,7 @@ def predict_renewal(spark: SparkSession, root: str, out: str | None = None) -> D
     t = Tables(spark, root)
     folder = out or new_work_dir(spark, "renewal-predictions")
     fit_and_store(t, folder)
-    model = PipelineModel.load(f"{folder}/model")
+    model = renewal.latest_renewal_model(spark, f"{folder}/models")
     features = renewal.renewal_features(t.bookings, t.booking_addon_lines, SCORING_CUTOFF,
                                         horizon_days=None)
     return write_snapshot(renewal.predict_renewal(model, features), f"{folder}/predictions")
