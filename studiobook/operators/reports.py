@@ -206,3 +206,38 @@ def branch_monthly_revenue(staged: DataFrame) -> DataFrame:
                            F.trunc("booking_date", "month").alias("month"))
             .agg(F.count("*").alias("n_bookings"),
                  F.sum("total").cast(MONEY_SUM).alias("revenue")))
+
+
+def addon_revenue_share(bookings: DataFrame, lines: DataFrame, addons: DataFrame) -> DataFrame:
+    """Per session month and package: booking revenue, add-on revenue and the add-on share.
+
+    Add-on revenue counts the priced lines of catalogued add-ons, exact repeated
+    lines once.  The lines are folded per booking in one shuffle by booking_id
+    (copies collapse map-side in the partial set), which is the partitioning the
+    distinct bookings already have, so the join adds no exchange; the final
+    group by month and package aggregates partially before its small shuffle.
+    ``addon_share`` is null where the group's booking revenue is not positive.
+    """
+    line = F.struct("addon_id", "quantity", "amount", "added_at")
+    priced = F.filter("_lines", lambda x: x["amount"].isNotNull())
+    per_booking = (lines.join(addons.select("addon_id"), "addon_id", "left_semi")
+                   .groupBy("booking_id")
+                   .agg(F.collect_set(line).alias("_lines"))
+                   .select("booking_id",
+                           F.aggregate(priced, F.lit(0).cast(MONEY_SUM),
+                                       lambda acc, x: (acc + x["amount"]).cast(MONEY_SUM))
+                           .alias("addon_amount")))
+    b = distinct_bookings(bookings.select("booking_id", "package_id", "session_at", "total")
+                          .where(F.col("package_id").isNotNull()))
+    booking_revenue = F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY_SUM)
+    addon_revenue = F.coalesce(F.sum("addon_amount"), F.lit(0)).cast(MONEY_SUM)
+    return (b.join(per_booking, "booking_id", "left")
+            .groupBy(month_start("session_at").alias("month"), "package_id")
+            .agg(F.count("*").alias("n_bookings"),
+                 F.count("addon_amount").alias("n_with_addons"),
+                 booking_revenue.alias("booking_revenue"),
+                 addon_revenue.alias("addon_revenue"))
+            .withColumn("addon_share",
+                        F.when(F.col("booking_revenue") > 0,
+                               F.col("addon_revenue").cast("double")
+                               / F.col("booking_revenue").cast("double"))))

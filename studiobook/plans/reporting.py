@@ -128,6 +128,22 @@ SELECT CAST(date_trunc('month', session_at) AS DATE) AS month, package_id,
 FROM b GROUP BY ALL
 """
 
+ADDON_REVENUE_SHARE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM booking_addon_lines
+           WHERE addon_id IN (SELECT addon_id FROM addons)),
+a AS (SELECT booking_id, coalesce(sum(amount), 0) AS amount FROM l GROUP BY booking_id),
+b AS (SELECT DISTINCT booking_id, package_id, session_at, total FROM bookings
+      WHERE package_id IS NOT NULL)
+SELECT CAST(date_trunc('month', b.session_at) AS DATE) AS month, b.package_id,
+       count(*) AS n_bookings, count(a.booking_id) AS n_with_addons,
+       CAST(coalesce(sum(b.total), 0) AS DECIMAL(28,2)) AS booking_revenue,
+       CAST(coalesce(sum(a.amount), 0) AS DECIMAL(28,2)) AS addon_revenue,
+       CASE WHEN coalesce(sum(b.total), 0) > 0
+            THEN CAST(coalesce(sum(a.amount), 0) AS DOUBLE) / CAST(sum(b.total) AS DOUBLE)
+       END AS addon_share
+FROM b LEFT JOIN a ON a.booking_id = b.booking_id GROUP BY 1, 2
+"""
+
 
 def search_customers(spark: SparkSession, root: str, text: str = "mar", limit: int = 50,
                      offset: int = 0) -> DataFrame:
@@ -197,3 +213,9 @@ def booking_lead_time_by_channel(spark: SparkSession, root: str) -> DataFrame:
 def no_show_rate_by_package(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation and no-show rates per package and month."""
     return reports.outcome_rates_by_package(Tables(spark, root).bookings)
+
+
+def addon_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each package's monthly revenue comes from add-ons."""
+    t = Tables(spark, root)
+    return reports.addon_revenue_share(t.bookings, t.booking_addon_lines, t.addons)

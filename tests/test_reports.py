@@ -4,10 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from studiobook.operators.reports import (
-    approx_distinct_customers_by_month, approx_total_quantiles, customer_history,
+    addon_revenue_share, approx_distinct_customers_by_month, approx_total_quantiles, customer_history,
     search_customers,
 )
-from studiobook.schemas import BOOKINGS, CUSTOMERS
+from studiobook.schemas import ADDONS, BOOKING_ADDON_LINES, BOOKINGS, CUSTOMERS
 
 
 def booking(bid, cust, at, total, pkg="P1"):
@@ -73,3 +73,41 @@ def test_approximations_within_bounds(spark, small_root):
             below = sum(x < v for x in vals) / len(vals)
             at_or_below = sum(x <= v for x in vals) / len(vals)
             assert below <= q + 0.01 and at_or_below >= q - 0.01
+
+
+def test_addon_revenue_share(spark):
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    bookings = spark.createDataFrame([
+        booking(1, 1, jan, Decimal("100.00")),
+        booking(1, 1, jan, Decimal("100.00")),  # an exact repeat counts once
+        booking(2, 1, jan, Decimal("300.00")),
+        booking(3, 2, jan, None),
+        booking(4, 2, jan, Decimal("50.00"), pkg=None),
+        booking(5, 2, feb, Decimal("-20.00")),
+    ], BOOKINGS)
+    addons = spark.createDataFrame([("A1", "Prints", "print", Decimal("10.00"), True),
+                                    ("A2", "Album", "print", None, True)], ADDONS)
+
+    def line(bid, aid, qty, amount, minute=0):
+        return (bid, aid, qty, None if amount is None else Decimal(amount),
+                dt.datetime(2024, 1, 1, 0, minute))
+
+    lines = spark.createDataFrame([
+        line(1, "A1", 1, "20.00"), line(1, "A1", 1, "20.00"),  # repeated line
+        line(1, "A1", 2, "30.00", minute=1),                   # same add-on, another line
+        line(1, "A2", 1, None),                                 # no price recorded
+        line(2, "A2", 1, None),
+        line(3, "ADD-00", 1, "99.00"),                          # retired add-on
+        line(4, "A1", 1, "5.00"),                               # booking without package
+        line(5, "A1", 1, "4.00"),
+        line(77, "A1", 1, "8.00"),                              # unknown booking
+    ], BOOKING_ADDON_LINES)
+    got = {(r["month"], r["package_id"]): r.asDict()
+           for r in addon_revenue_share(bookings, lines, addons).collect()}
+    assert set(got) == {(dt.date(2024, 1, 1), "P1"), (dt.date(2024, 2, 1), "P1")}
+    j = got[(dt.date(2024, 1, 1), "P1")]
+    assert (j["n_bookings"], j["n_with_addons"]) == (3, 2)
+    assert (j["booking_revenue"], j["addon_revenue"]) == (Decimal("400.00"), Decimal("50.00"))
+    assert j["addon_share"] == 0.125
+    f = got[(dt.date(2024, 2, 1), "P1")]
+    assert (f["addon_revenue"], f["addon_share"]) == (Decimal("4.00"), None)
