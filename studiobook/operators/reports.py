@@ -241,3 +241,29 @@ def addon_revenue_share(bookings: DataFrame, lines: DataFrame, addons: DataFrame
                         F.when(F.col("booking_revenue") > 0,
                                F.col("addon_revenue").cast("double")
                                / F.col("booking_revenue").cast("double"))))
+
+
+def repeat_package_rate(bookings: DataFrame) -> DataFrame:
+    """Per package: how often a customer's next booking keeps the same package.
+
+    A transition is a booking and the same customer's next booking in
+    (session_at, booking_id) order; only transitions where both packages are
+    known count.  Bookings are numbered per customer by (customer, day) slices,
+    so a customer holding a large share of all bookings spreads over many
+    tasks, and each booking meets its successor through a join on the unique
+    key (customer_id, seq), never a window over a whole customer.
+    """
+    b = (distinct_bookings(bookings.select("booking_id", "customer_id", "session_at",
+                                           "package_id"))
+         .where(F.col("session_at").isNotNull())
+         .withColumn("_day", session_date("session_at")))
+    numbered, _ = running_totals(b, "customer_id", "_day", ["session_at", "booking_id"], {})
+    known = numbered.where(F.col("package_id").isNotNull())
+    current = known.select("customer_id", "seq", "package_id")
+    following = known.select("customer_id", (F.col("seq") - 1).alias("seq"),
+                             F.col("package_id").alias("_next"))
+    return (current.join(following, ["customer_id", "seq"])
+            .groupBy("package_id")
+            .agg(F.count("*").alias("n_followed"),
+                 F.count_if(F.col("_next") == F.col("package_id")).alias("n_kept"))
+            .withColumn("keep_rate", F.col("n_kept") / F.col("n_followed")))

@@ -144,6 +144,18 @@ SELECT CAST(date_trunc('month', b.session_at) AS DATE) AS month, b.package_id,
 FROM b LEFT JOIN a ON a.booking_id = b.booking_id GROUP BY 1, 2
 """
 
+REPEAT_PACKAGE_RATE_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, customer_id, session_at, package_id FROM bookings
+           WHERE session_at IS NOT NULL),
+s AS (SELECT package_id, lead(package_id) OVER (PARTITION BY customer_id
+                                                ORDER BY session_at, booking_id) AS next_package
+      FROM b)
+SELECT package_id, count(*) AS n_followed,
+       count(*) FILTER (WHERE next_package = package_id) AS n_kept,
+       count(*) FILTER (WHERE next_package = package_id) / count(*) AS keep_rate
+FROM s WHERE package_id IS NOT NULL AND next_package IS NOT NULL GROUP BY ALL
+"""
+
 
 def search_customers(spark: SparkSession, root: str, text: str = "mar", limit: int = 50,
                      offset: int = 0) -> DataFrame:
@@ -219,3 +231,8 @@ def addon_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """How much of each package's monthly revenue comes from add-ons."""
     t = Tables(spark, root)
     return reports.addon_revenue_share(t.bookings, t.booking_addon_lines, t.addons)
+
+
+def repeat_package_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often customers book the same package again next time, per package."""
+    return reports.repeat_package_rate(Tables(spark, root).bookings)

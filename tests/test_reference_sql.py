@@ -60,6 +60,7 @@ CASES = [
     (reporting.booking_lead_time_by_channel, reporting.BOOKING_LEAD_TIME_BY_CHANNEL_SQL),
     (reporting.no_show_rate_by_package, reporting.NO_SHOW_RATE_BY_PACKAGE_SQL),
     (reporting.addon_revenue_share, reporting.ADDON_REVENUE_SHARE_SQL),
+    (reporting.repeat_package_rate, reporting.REPEAT_PACKAGE_RATE_SQL),
     (loading.branch_monthly_revenue, loading.BRANCH_MONTHLY_REVENUE_SQL),
 ]
 

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from studiobook.operators.reports import (
-    addon_revenue_share, approx_distinct_customers_by_month, approx_total_quantiles, customer_history,
+    addon_revenue_share, approx_distinct_customers_by_month, repeat_package_rate, approx_total_quantiles, customer_history,
     search_customers,
 )
 from studiobook.schemas import ADDONS, BOOKING_ADDON_LINES, BOOKINGS, CUSTOMERS
@@ -111,3 +111,19 @@ def test_addon_revenue_share(spark):
     assert j["addon_share"] == 0.125
     f = got[(dt.date(2024, 2, 1), "P1")]
     assert (f["addon_revenue"], f["addon_share"]) == (Decimal("4.00"), None)
+
+
+def test_repeat_package_rate_with_a_hot_customer(spark):
+    # Customer 1 books P1 on 300 days in a row, then P2; the last P1 row is repeated.
+    rows = [booking(i, 1, dt.datetime(2024, 1, 1) + dt.timedelta(days=i), None)
+            for i in range(300)]
+    rows += [booking(299, 1, dt.datetime(2024, 1, 1) + dt.timedelta(days=299), None),
+             booking(500, 1, dt.datetime(2025, 6, 1), None, pkg="P2")]
+    # Customer 2: two bookings at the same time (booking_id breaks the tie), then no package.
+    at = dt.datetime(2024, 3, 1, 10)
+    rows += [booking(601, 2, at, None, pkg="P2"), booking(600, 2, at, None, pkg="P1"),
+             booking(602, 2, at + dt.timedelta(days=1), None, pkg=None)]
+    out = repeat_package_rate(spark.createDataFrame(rows, BOOKINGS).repartition(7))
+    got = {r["package_id"]: (r["n_followed"], r["n_kept"], r["keep_rate"])
+           for r in out.collect()}
+    assert got == {"P1": (301, 299, 299 / 301)}
