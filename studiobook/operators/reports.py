@@ -250,19 +250,27 @@ def repeat_package_rate(bookings: DataFrame) -> DataFrame:
     (session_at, booking_id) order; only transitions where both packages are
     known count.  Bookings are numbered per customer by (customer, day) slices,
     so a customer holding a large share of all bookings spreads over many
-    tasks, and each booking meets its successor through a join on the unique
-    key (customer_id, seq), never a window over a whole customer.
+    tasks.  Each numbered booking is then emitted twice, as the current booking
+    at its seq and as the following one at seq - 1, and a single group by the
+    unique key (customer_id, seq) pairs them: one shuffle, the numbering
+    computed once, and never a window over a whole customer.
     """
     b = (distinct_bookings(bookings.select("booking_id", "customer_id", "session_at",
                                            "package_id"))
          .where(F.col("session_at").isNotNull())
          .withColumn("_day", session_date("session_at")))
     numbered, _ = running_totals(b, "customer_id", "_day", ["session_at", "booking_id"], {})
-    known = numbered.where(F.col("package_id").isNotNull())
-    current = known.select("customer_id", "seq", "package_id")
-    following = known.select("customer_id", (F.col("seq") - 1).alias("seq"),
-                             F.col("package_id").alias("_next"))
-    return (current.join(following, ["customer_id", "seq"])
+    pkg = F.col("package_id")
+    none = F.lit(None).cast("string")
+    sides = F.array(
+        F.struct(F.col("seq").alias("k"), pkg.alias("cur"), none.alias("nxt")),
+        F.struct((F.col("seq") - 1).alias("k"), none.alias("cur"), pkg.alias("nxt")))
+    pairs = (numbered.where(pkg.isNotNull())
+             .select("customer_id", F.inline(sides))
+             .groupBy("customer_id", "k")
+             .agg(F.max("cur").alias("package_id"), F.max("nxt").alias("_next"))
+             .where(F.col("package_id").isNotNull() & F.col("_next").isNotNull()))
+    return (pairs
             .groupBy("package_id")
             .agg(F.count("*").alias("n_followed"),
                  F.count_if(F.col("_next") == F.col("package_id")).alias("n_kept"))
