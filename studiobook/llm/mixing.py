@@ -19,7 +19,7 @@ WEIGHTS = (5, 2, 1)
 #: How often a document may be served at most.
 MAX_EPOCHS = 3
 #: Documents that share one slice of a source's shuffled order, on average.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
