@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+POSITION_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -38,5 +38,5 @@ def shingle_set(text: str | None) -> np.ndarray:
     width = min(n, SHINGLE_WORDS)
     total = np.full(n - width + 1, width, np.uint64)
     for i in range(width):
-        total += w[i:n - width + 1 + i] * _ODD[i]
+        total += w[i:n - width + 1 + i] * POSITION_FACTORS[i]
     return np.unique(mixed(total))
