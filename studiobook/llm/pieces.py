@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a space inside pieces.
 GAP = "\u2581"
 #: A Python worker remembers up to twice so many encoded words, up to this length.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 100_000, 40
 
 
 class PieceCodec:
@@ -51,7 +51,7 @@ class PieceCodec:
         self.shorter = {p: next(p[:k] for k in range(len(p) - 1, 0, -1) if k == 1 or p[:k] in self.ids)
                         for p in self.ids if len(p) > 1}
         self.packed = _Packed(self)
-        self.may_follow = lru_cache(200_000)(self._may_follow)
+        self.may_follow = lru_cache(100_000)(self._may_follow)
         self.words = _Words(self._encode_word)
         self.begin, self.end = (np.uint32(i).tobytes() for i in (m.bos_id(), m.eos_id()))
 

@@ -242,9 +242,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, with all their columns."""
     scorer = train(docs)
 
-    @F.pandas_udf("boolean")
-    def good(texts):
-        return texts.map(lambda t: scorer.score(t) >= KEEP_FROM).astype("boolean")
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array([scorer.score(t.as_py()) >= KEEP_FROM for t in texts], pa.bool_())
 
     return docs.where(good(whole_text()))
 
