@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studiobook.functions import collapse_spaces, normalise_email, phone_digits
 from studiobook.session import ensure_checkpoint_dir
+from studiobook.operators.components import connected_components
 from studiobook.sources.tables import distinct_bookings
 
 # Shortest phone number, in digits, that identifies a person.
@@ -94,41 +95,24 @@ def identity_keys(customers: DataFrame) -> DataFrame:
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("p:"), digits))
         .alias("key"))
     return (by_email.unionByName(by_phone)
-            .where(F.col("key").isNotNull() & (F.col("key") != "e:")).distinct())
+            .where(F.col("key").isNotNull()).distinct())
 
 
-def link_customer_identities(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def link_customer_identities(customers: DataFrame) -> DataFrame:
     """People as connected groups of accounts that share an email or a phone.
 
-    Minimum-label propagation over the account-key graph: each round every
-    key takes the smallest label of its accounts and every account the
-    smallest label of its keys.  Both steps are aggregations with map-side
-    partial minima, so a key shared by a huge number of accounts costs no
-    more than one row per task; each round is checkpointed to cut lineage.
+    Every account is tied to the smallest account that has the same key, so a key
+    shared by a huge number of accounts costs one edge per account, and chains of
+    any length are followed.
     """
-    spark = customers.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = identity_keys(customers).checkpoint()
-    labels = customers.select("customer_id", F.col("customer_id").alias("label"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        pulled = (edges.join(key_label, "key")
-                  .groupBy("customer_id").agg(F.min("key_label").alias("pulled")))
-        new = (labels.join(pulled, "customer_id", "left")
-               .select("customer_id",
-                       F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.coalesce("pulled", "label") < F.col("label")).alias("_moved"))
-               .checkpoint())
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity links did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("person_id"), "group_size"))
+    keys = identity_keys(customers)
+    first = keys.groupBy("key").agg(F.min("customer_id").alias("first_id"))
+    people = connected_components(keys.join(first, "key"), "customer_id", "first_id",
+                                  "customer_id", "person_id")
+    labels = customers.select("customer_id").join(people, "customer_id", "left").select(
+        "customer_id", F.coalesce("person_id", "customer_id").alias("person_id"))
+    sizes = labels.groupBy("person_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
 
 
 def customer_current_package(customers: DataFrame, bookings: DataFrame,

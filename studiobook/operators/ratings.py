@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.functions.hashing import DEFAULT_SEED, seeded_hash
-from studiobook.operators.ordering import bounded_rows, literal_array
 from studiobook.sources.tables import distinct_bookings
 
-# Largest catalogue that is attached to every customer as a literal list.
-MAX_CATALOGUE = 10_000
-
 # Damping of the item and customer biases (pseudo-counts towards the mean).
 PACKAGE_DAMPING = 25
 CUSTOMER_DAMPING = 10
@@ -44,13 +40,6 @@ def split_ratings(ratings: DataFrame, test_pct: int = 20,
     return hash_split(ratings, "split", ["customer_id", "package_id"], test_pct, seed)
 
 
-def catalogue_ids(packages: DataFrame, max_size: int = MAX_CATALOGUE) -> list[str]:
-    """Sorted package ids of the catalogue, checked to be of bounded size."""
-    rows = bounded_rows(packages.select("package_id").distinct().orderBy("package_id"),
-                        max_size, "package catalogue")
-    return [r["package_id"] for r in rows]
-
-
 def augment_negatives(train: DataFrame, packages: DataFrame, ratio: int = 4,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Training ratings plus zero-rated negatives drawn from unbooked packages.
@@ -59,17 +48,17 @@ def augment_negatives(train: DataFrame, packages: DataFrame, ratio: int = 4,
     the customer's training rows, those with the smallest h('neg', customer,
     package) first.  Only training rows are consulted.
     """
-    catalogue = literal_array(catalogue_ids(packages), "string")
+    catalogue = (packages.select("package_id").where("package_id is not null").distinct()
+                 .agg(F.collect_list("package_id").alias("_catalogue")))
     own = train.groupBy("customer_id").agg(F.collect_set("package_id").alias("_own"),
                                            F.count("*").alias("_n"))
-    cands = own.select("customer_id", "_n",
-                       F.explode(F.array_except(catalogue, "_own")).alias("package_id"))
-    order = Window.partitionBy("customer_id").orderBy(
-        seeded_hash("neg", "customer_id", "package_id", seed=seed), "package_id")
-    negatives = (cands.withColumn("_r", F.row_number().over(order))
-                 .where(F.col("_r") <= F.col("_n") * ratio)
-                 .select("customer_id", "package_id", F.lit(0.0).alias("rating"),
-                         F.lit(True).alias("is_negative")))
+    drawn = F.array_sort(F.transform(F.array_except("_catalogue", "_own"), lambda p: F.struct(
+        seeded_hash("neg", F.col("customer_id"), p, seed=seed).alias("h"), p.alias("package_id"))))
+    negatives = (own.crossJoin(F.broadcast(catalogue))
+                 .select("customer_id", F.explode(F.slice(
+                     drawn, F.lit(1), (F.col("_n") * ratio).cast("int"))).alias("p"))
+                 .select("customer_id", F.col("p.package_id").alias("package_id"),
+                         F.lit(0.0).alias("rating"), F.lit(True).alias("is_negative")))
     positives = train.select("customer_id", "package_id", "rating",
                              F.lit(False).alias("is_negative"))
     return positives.unionByName(negatives)

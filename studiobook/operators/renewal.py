@@ -48,7 +48,7 @@ def renewal_features(bookings: DataFrame, lines: DataFrame, cutoff,
     pre = F.col("_d") < cut
     aggs = [F.count_if(pre).alias("n_bookings"),
             F.sum(F.when(pre, F.col("total"))).alias("_spend"),
-            F.avg(F.when(pre, F.col("total"))).alias("_mean"),
+            F.count(F.when(pre, F.col("total"))).alias("_priced"),
             F.max(F.when(pre, F.col("_d"))).alias("_last"),
             F.min(F.when(pre, F.col("_d"))).alias("_first"),
             F.count_distinct(F.when(pre, F.col("package_id"))).alias("n_packages"),
@@ -62,7 +62,8 @@ def renewal_features(bookings: DataFrame, lines: DataFrame, cutoff,
     gap = F.when(n > 1, F.datediff("_last", "_first") / (n - 1))
     cols = [F.col("customer_id"), cut.alias("cutoff"), n,
             F.coalesce(F.col("_spend"), F.lit(0)).cast(MONEY_SUM).alias("total_spend"),
-            F.col("_mean").cast("double").alias("mean_spend"),
+            F.when(F.col("_priced") > 0, F.col("_spend").cast("double") / F.col("_priced"))
+            .alias("mean_spend"),
             F.datediff(cut, "_last").cast("int").alias("recency_days"),
             F.datediff(cut, "_first").cast("int").alias("tenure_days"),
             F.coalesce(gap, F.lit(0.0)).cast("double").alias("mean_gap_days"),
@@ -83,8 +84,12 @@ def prepare_renewal(bookings: DataFrame, lines: DataFrame, cutoff,
 
 def split_renewal(prepared: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
     """(customer_id, split) decided by h('renewal', customer_id)."""
-    return hash_split(prepared.select("customer_id"), "renewal", ["customer_id"],
-                      test_pct, seed)
+    return with_split(prepared.select("customer_id"), test_pct, seed)
+
+
+def with_split(prepared: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
+    """Add ``split``, decided by h('renewal', customer_id), to prepared rows."""
+    return hash_split(prepared, "renewal", ["customer_id"], test_pct, seed)
 
 
 def recency_score(max_days: float = 365.0):

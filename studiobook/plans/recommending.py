@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from studiobook.operators import details, metrics, popularity, ratings
 from studiobook.operators import recommender as rec
-from studiobook.operators.ordering import bounded_rows, literal_array
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir
 from studiobook.sources.sinks import export_csv, write_snapshot
@@ -248,17 +247,16 @@ def rating_metrics_baseline(spark: SparkSession, root: str) -> DataFrame:
 def popularity_recs(train: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-``k`` lists from training popularity, skipping each customer's training packages.
 
-    The popularity ranking has one entry per package, so it is attached to
-    each customer as a bounded literal list and filtered in place.
+    The popularity ranking is one row with an entry per package; it is attached
+    to each customer and filtered in place.
     """
-    ranked = (train.groupBy("package_id").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "package_id"))
-    order = [r["package_id"] for r in bounded_rows(ranked, ratings.MAX_CATALOGUE,
-                                                        "popularity ranking")]
+    ranked = (train.groupBy("package_id").agg((-F.count("*")).alias("n"))
+              .agg(F.sort_array(F.collect_list(F.struct("n", "package_id"))).alias("_ranked")))
     own = train.groupBy("customer_id").agg(F.collect_set("package_id").alias("_own"))
-    c = customers.select("customer_id").distinct().join(own, "customer_id", "left")
+    c = (customers.select("customer_id").distinct().join(own, "customer_id", "left")
+         .crossJoin(F.broadcast(ranked)))
     mine = F.coalesce("_own", F.array().cast("array<string>"))
-    listed = F.slice(F.filter(literal_array(order, "string"),
+    listed = F.slice(F.filter(F.col("_ranked.package_id"),
                               lambda p: ~F.array_contains(mine, p)), 1, k)
     return (c.select("customer_id", F.posexplode(listed).alias("pos", "package_id"))
             .select("customer_id", (F.col("pos") + 1).cast("int").alias("rank"),
@@ -357,7 +355,7 @@ def recommend_packages(spark: SparkSession, root: str, k: int = TOP_K) -> DataFr
     """Top-``k`` unbooked catalogue packages per training customer by model score."""
     t = Tables(spark, root)
     model, d = train_model(t)
-    return rec.recommend_packages(model, d.train, ratings.catalogue_ids(t.packages), k)
+    return rec.recommend_packages(model, d.train, t.packages, k)
 
 
 def recommend_batch(spark: SparkSession, root: str, month: str = RECOMMEND_MONTH,
@@ -372,7 +370,7 @@ def recommend_batch(spark: SparkSession, root: str, month: str = RECOMMEND_MONTH
     model, d = train_model(t)
     model = rec.load_recommender(spark, rec.save_recommender(model, f"{folder}/model"))
     known = d.train.select("customer_id").distinct()
-    modelled = (rec.recommend_packages(model, d.train, ratings.catalogue_ids(t.packages), k)
+    modelled = (rec.recommend_packages(model, d.train, t.packages, k)
                 .join(t.customers.select("customer_id"), "customer_id", "left_semi"))
     pkg, cooc, addon_pop = _addon_tables(t)
     fallback = rec.recommend_popular(t.customers, known, pkg, t.bookings, month, k)
@@ -397,7 +395,7 @@ def evaluate_recommender(spark: SparkSession, root: str, k: int = TOP_K,
     errors = metrics.rating_metrics(rec.score_pairs(model, d.test)
                                     .withColumnRenamed("score", "prediction"))
     model_rank = metrics.ranking_metrics(
-        rec.recommend_packages(model, d.train, ratings.catalogue_ids(t.packages), k),
+        rec.recommend_packages(model, d.train, t.packages, k),
         d.test, k).where(F.col("customer_id").isNull())
     pop_rank = metrics.ranking_metrics(popularity_recs(d.train, d.test.select("customer_id"), k),
                                        d.test, k).where(F.col("customer_id").isNull())
@@ -434,7 +432,7 @@ def tune_recommender_grid(spark: SparkSession, root: str, k: int = TOP_K,
     d = rating_data(t)
     train = ratings.augment_negatives(d.train, t.packages).select(
         "customer_id", "package_id", "rating").checkpoint()
-    catalogue = ratings.catalogue_ids(t.packages)
+    catalogue = t.packages
     results, models = [], {}
     for rank in GRID_RANKS:
         for reg in GRID_REGS:

@@ -25,7 +25,7 @@ pre AS (SELECT *, d - lag(d) OVER (PARTITION BY customer_id ORDER BY d, booking_
         FROM x WHERE d < DATE '2025-01-01'),
 f AS (SELECT customer_id, count(*) AS n_bookings,
              CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS total_spend,
-             CAST(avg(total) AS DOUBLE) AS mean_spend,
+             CAST(sum(total) AS DOUBLE) / count(total) AS mean_spend,
              CAST(DATE '2025-01-01' - max(d) AS INTEGER) AS recency_days,
              CAST(DATE '2025-01-01' - min(d) AS INTEGER) AS tenure_days,
              avg(gap) AS gap_avg, count(DISTINCT package_id) AS n_packages,
@@ -98,8 +98,7 @@ def split_renewal_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_split(t: Tables) -> DataFrame:
-    p = prepared(t)
-    return p.join(renewal.split_renewal(p), "customer_id")
+    return renewal.with_split(prepared(t))
 
 
 def classification_metrics_recency(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ FROM customers WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 LINK_CUSTOMER_IDENTITIES_SQL = """
 WITH RECURSIVE k AS (
   SELECT customer_id, 'e:' || lower(trim(email, ' ')) AS key FROM customers
-  WHERE email IS NOT NULL AND lower(trim(email, ' ')) <> ''
+  WHERE email IS NOT NULL
   UNION
   SELECT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM customers
   WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7),

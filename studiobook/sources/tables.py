@@ -37,5 +37,9 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def distinct_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per booking_id; rows that share a booking_id are copies."""
-    return bookings.dropDuplicates(["booking_id"])
+    """One row per booking_id; rows that share a booking_id are copies.
+
+    Copies are equal in every column, so whole rows are compared: filters on any
+    column then reach the scan, which they can't past a choice of one row per key.
+    """
+    return bookings.repartition("booking_id").distinct()

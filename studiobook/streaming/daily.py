@@ -3,7 +3,8 @@
 Only inserts count, each change_id once.  A change that arrives more than
 the allowed lateness after it was made is left out and written to a side
 table instead.  The event-time watermark trails the latest change time by
-the same lateness; since the feed arrives in received_at order, an on-time
+one second more, so a change that is late by exactly the allowed time still
+counts; since the feed arrives in received_at order, an on-time
 change is never behind it, so dropping late changes explicitly makes the
 counts independent of batch boundaries, and the state of a day is released
 once the watermark passes its end.
@@ -46,7 +47,7 @@ def start_daily_streams(spark: SparkSession, source: str, out: str, checkpoint:
 
     on_time = (read().where(~_late(lateness=lateness))
                .withColumn("_event", wall_clock_instant("changed_at"))
-               .withWatermark("_event", lateness)
+               .withWatermark("_event", f"{lateness} 1 second")
                .dropDuplicates(["change_id", "_event"])
                .groupBy(F.window("_event", "1 day").alias("w"),
                         F.to_date("changed_at").alias("day"), "package_id")

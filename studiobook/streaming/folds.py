@@ -33,6 +33,12 @@ def max_merge(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def trigger_options(max_files_per_trigger: int | None) -> dict:
-    """File-source options: all new files per batch unless a cap is given."""
-    return {} if max_files_per_trigger is None else {
-        "maxFilesPerTrigger": str(max_files_per_trigger)}
+    """File-source options: all new files per batch unless a cap is given.
+
+    By default the file source skips files more than a week older than the
+    newest one it has seen; a copied or restored export keeps its old time, so
+    the age limit is set beyond any real file.
+    """
+    age = {"maxFileAge": "36500d"}
+    return age if max_files_per_trigger is None else {
+        **age, "maxFilesPerTrigger": str(max_files_per_trigger)}

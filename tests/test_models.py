@@ -51,7 +51,7 @@ def test_recommender_beats_popularity_on_planted_groups(spark, planted_recommend
     rows = ratings.augment_negatives(train, packages).select("customer_id", "package_id",
                                                              "rating")
     model = recommender.fit_recommender(rows)
-    model_p = _mean_precision(recommender.recommend_packages(model, train, pkgs, 10), test)
+    model_p = _mean_precision(recommender.recommend_packages(model, train, packages, 10), test)
     pop_p = _mean_precision(popularity_recs(train, test.select("customer_id"), 10), test)
     assert model_p > pop_p
 
@@ -145,3 +145,20 @@ def test_latest_recommender_version(spark, planted_recommender_data, tmp_path):
     assert older < newest and latest_version(spark, root) == newest
     loaded = recommender.latest_recommender(spark, root)
     assert loaded.mu == model.mu and loaded.customers.count() == model.customers.count()
+
+
+def test_score_follows_from_mean_biases_and_factors_in_a_large_catalogue(spark):
+    """10,001 packages are ranked; the best score is recomputed by hand."""
+    factors = "package_id string, bias double, factors array<float>"
+    model = recommender.RecommenderModel.__new__(recommender.RecommenderModel)
+    object.__setattr__(model, "mu", 1.5)
+    object.__setattr__(model, "customers", spark.createDataFrame(
+        [(7, 0.25, [1.0, 2.0])], "customer_id long, bias double, factors array<float>"))
+    object.__setattr__(model, "packages", spark.createDataFrame(
+        [("P09999", 0.5, [3.0, 0.5]), ("P00001", 9.0, [9.0, 9.0])], factors))
+    packages = spark.range(10_001).selectExpr("format_string('P%05d', id) AS package_id")
+    train = spark.createDataFrame([(7, "P00001", 1.0)], "customer_id long, package_id string, rating double")
+    rows = recommender.recommend_packages(model, train, packages, 3).orderBy("rank").collect()
+    assert [r["package_id"] for r in rows] == ["P09999", "P00000", "P00002"]
+    assert rows[0]["score"] == 1.5 + 0.25 + 0.5 + (1 * 3 + 2 * 0.5)
+    assert ratings.augment_negatives(train, packages).count() == 5
