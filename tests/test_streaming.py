@@ -1,6 +1,8 @@
 """Streams on made-up feeds: late and repeated changes, restarts, re-uploads."""
 
 import datetime as dt
+import os
+import time
 from decimal import Decimal
 
 from studiobook.operators.changes import apply_changes
@@ -91,3 +93,24 @@ def test_sheet_stream_ignores_reuploads(spark, tmp_path):
     assert sorted((r["source_file"], r["source_row"]) for r in
                   sheet_stream.quarantine_rows(spark, out).collect()) == [
         ("a.xlsx", 3), ("b.xlsx", 3)]
+
+
+def test_old_files_and_changes_late_by_exactly_a_day_are_counted(spark, tmp_path):
+    """Files restored with a modification time of ten days ago are still read."""
+    def change(number, changed, received):
+        return (number, number, "insert", changed, received, 5, "P1", _t(20), "confirmed",
+                Decimal("1.00"), "api")
+
+    landing, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    _land(spark, [change(1, _t(2), _t(2)), change(2, _t(3), _t(3))], landing)
+    for q in daily_stream.start_daily_streams(spark, landing, out, ckpt):
+        q.awaitTermination()
+    before = set(os.listdir(landing))
+    _land(spark, [change(3, _t(2), _t(3))], landing)
+    old = time.time() - 10 * 86400
+    for name in set(os.listdir(landing)) - before:
+        os.utime(os.path.join(landing, name), (old, old))
+    for q in daily_stream.start_daily_streams(spark, landing, out, ckpt):
+        q.awaitTermination()
+    counts = {r["day"]: r["n_inserts"] for r in daily_stream.daily_counts(spark, out).collect()}
+    assert counts == {dt.date(2025, 3, 2): 2, dt.date(2025, 3, 3): 1}
