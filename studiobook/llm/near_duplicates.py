@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studiobook.llm.shingles import mixed, shingle_set
@@ -187,13 +187,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(known.where("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                      .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")),
                      "shingle-classes")
-    same_key = Window.partitionBy("key")
-    members = stored(
-        classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
-        .withColumn("leader", F.min("rep").over(same_key))
-        .withColumn("last", F.max("rep").over(same_key))
-        .where("leader < last").groupBy("leader", "rep").agg(F.first("n_shingles").alias("n_shingles")),
-        "sketch-groups")
+    filed = classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
+    # Leaders are stored so that the join reads both sides from a shuffle of their
+    # own: only then does Spark split a cell that very many documents share.
+    leaders = stored(filed.groupBy("key").agg(F.min("rep").alias("leader"), F.max("rep").alias("last"))
+                     .where("leader < last").select("key", "leader"), "sketch-leaders")
+    members = stored(filed.join(leaders.hint("merge"), "key").groupBy("leader", "rep")
+                     .agg(F.first("n_shingles").alias("n_shingles")), "sketch-groups")
     blocks = _comparison_blocks(members)
     if members.count() <= BROADCAST_IDS:
         blocks = F.broadcast(blocks)
