@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studiobook.llm.shingles import mixed, shingle_set
@@ -39,6 +39,13 @@ BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCS = 4_000
 #: Up to this many ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: One document in so many is looked at to find keys that very many documents file.
+FULL_SAMPLE = 64
+#: Sampled documents from which on a key counts as full.
+FULL_COUNT = 50
+#: At most so many full keys, the fullest first, are handled apart.  Every other key
+#: then holds at most about one in so many of all filed keys.
+FULL_KEYS = 10_000
 
 
 def largest_difference(n: int) -> int:
@@ -160,6 +167,30 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
                         dtype="int64")
 
 
+def _met_in_cells(classes: DataFrame) -> DataFrame:
+    """The documents that share a filed key, under the smallest document of the key.
+
+    A key that very many documents file would put them all into one task of the
+    window.  A sample of the documents shows the fullest such keys; their smallest
+    document comes from an aggregation and is sent to the documents instead.  The
+    sample only chooses the way: both ways find every document of a key.
+    """
+    filed = classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
+    full = stored(filed.where(F.pmod(F.xxhash64("rep"), F.lit(FULL_SAMPLE)) == 0)
+                  .groupBy("key").count().where(F.col("count") >= FULL_COUNT)
+                  .orderBy(F.desc("count"), "key").limit(FULL_KEYS).select("key"), "full-cells")
+    firsts = stored(filed.join(F.broadcast(full), "key").groupBy("key")
+                    .agg(F.min("rep").alias("leader")), "full-cell-leaders")
+    same_key = Window.partitionBy("key")
+    others = (filed.join(F.broadcast(full), "key", "left_anti")
+              .withColumn("leader", F.min("rep").over(same_key))
+              .withColumn("last", F.max("rep").over(same_key)).where("leader < last"))
+    columns = ["leader", "rep", "n_shingles"]
+    return (others.select(*columns)
+            .unionByName(filed.join(F.broadcast(firsts), "key").select(*columns))
+            .groupBy("leader", "rep").agg(F.first("n_shingles").alias("n_shingles")))
+
+
 def _comparison_blocks(members: DataFrame) -> DataFrame:
     """Deal groups too large for one task into blocks; every two blocks meet once."""
     weight = members.groupBy("leader").agg(
@@ -187,13 +218,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(known.where("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                      .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")),
                      "shingle-classes")
-    filed = classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
-    # Leaders are stored so that the join reads both sides from a shuffle of their
-    # own: only then does Spark split a cell that very many documents share.
-    leaders = stored(filed.groupBy("key").agg(F.min("rep").alias("leader"), F.max("rep").alias("last"))
-                     .where("leader < last").select("key", "leader"), "sketch-leaders")
-    members = stored(filed.join(leaders.hint("merge"), "key").groupBy("leader", "rep")
-                     .agg(F.first("n_shingles").alias("n_shingles")), "sketch-groups")
+    members = stored(_met_in_cells(classes), "sketch-groups")
     blocks = _comparison_blocks(members)
     if members.count() <= BROADCAST_IDS:
         blocks = F.broadcast(blocks)

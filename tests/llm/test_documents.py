@@ -89,8 +89,11 @@ def test_near_duplicate_groups(docs, rows, nothing, monkeypatch):
                 low, high = sorted((find(a), find(b)))
                 parent[high] = low
     expected = {i: (len(s), find(i)) for i, s in sets.items()}
-    for block in (4_000, 2):  # groups in one task, and dealt over many
+    # Groups in one task and dealt over many; no key counts as full, and every shared one.
+    for block, sample, full in ((4_000, 64, 50), (2, 1, 2)):
         monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
+        monkeypatch.setattr(near_duplicates, "FULL_SAMPLE", sample)
+        monkeypatch.setattr(near_duplicates, "FULL_COUNT", full)
         found = near_duplicates.near_duplicate_groups(docs).collect()
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
     kept = near_duplicates.keep_one_of_each_group(docs)
