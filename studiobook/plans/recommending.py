@@ -359,16 +359,23 @@ def recommend_packages(spark: SparkSession, root: str, k: int = TOP_K) -> DataFr
 
 
 def recommend_batch(spark: SparkSession, root: str, month: str = RECOMMEND_MONTH,
-                    k: int = TOP_K, out: str | None = None) -> DataFrame:
+                    k: int = TOP_K, out: str | None = None,
+                    models: str | None = None) -> DataFrame:
     """Ranked packages with suggested add-ons for every customer; stores the table.
 
-    Customers with training ratings get model lists from the stored model
-    version; the others get the month's popular packages.
+    Customers with training ratings get lists from the newest model stored below
+    ``models``; the others get the month's popular packages.  Without that folder,
+    a model is trained and stored first.
     """
     t = Tables(spark, root)
     folder = out or new_work_dir(spark, "recommendations")
-    model, d = train_model(t)
-    model = rec.load_recommender(spark, rec.save_recommender(model, f"{folder}/model"))
+    if models is None:
+        models = f"{folder}/model"
+        model, d = train_model(t)
+        rec.save_recommender(model, models)
+    else:
+        d = rating_data(t)
+    model = rec.latest_recommender(spark, models)
     known = d.train.select("customer_id").distinct()
     modelled = (rec.recommend_packages(model, d.train, t.packages, k)
                 .join(t.customers.select("customer_id"), "customer_id", "left_semi"))

@@ -145,15 +145,19 @@ def evaluate_renewal_model(spark: SparkSession, root: str, out: str | None = Non
     return result
 
 
-def predict_renewal(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def predict_renewal(spark: SparkSession, root: str, out: str | None = None,
+                    models: str | None = None) -> DataFrame:
     """Renewal probability of every customer from all bookings before the scoring cutoff.
 
-    Trains and stores the model first, then loads the stored model to score.
+    Scores with the newest model stored below ``models``; without that folder, a
+    model is trained and stored first.
     """
     t = Tables(spark, root)
     folder = out or new_work_dir(spark, "renewal-predictions")
-    fit_and_store(t, folder)
-    model = renewal.latest_renewal_model(spark, f"{folder}/models")
+    if models is None:
+        fit_and_store(t, folder)
+        models = f"{folder}/models"
+    model = renewal.latest_renewal_model(spark, models)
     features = renewal.renewal_features(t.bookings, t.booking_addon_lines, SCORING_CUTOFF,
                                         horizon_days=None)
     return write_snapshot(renewal.predict_renewal(model, features), f"{folder}/predictions")
