@@ -16,8 +16,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
     ``mode='overwrite'`` with ``partition_by`` replaces only the partitions
     present in ``df`` (dynamic partition overwrite); ``append`` adds files
-    without touching existing ones.
+    without touching existing ones.  Rows are gathered by partition before they
+    are written, so a small partition is one file; Spark splits large ones.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -119,3 +119,10 @@ def test_versions_pick_the_newest_complete_one(spark, tmp_path):
     assert first < second < unfinished
     assert latest_version(spark, root) == second
     assert spark.read.parquet(f"{latest_version(spark, root)}/t").count() == 5
+
+
+def test_partitioned_write_makes_few_files(spark, tmp_path):
+    rows = spark.range(0, 3200, 1, 16).selectExpr("id", "id % 20 AS part")
+    write_table(rows, str(tmp_path / "t"), partition_by=["part"])
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 20
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3200
