@@ -5,8 +5,9 @@ depend on arrival order.  Per booking, the last insert or delete (the anchor,
 with the stored row as the earliest possible anchor) decides whether the row
 exists; each field then takes the latest non-null update after the anchor,
 else the anchor's value.  Every part of that rule is a maximum over
-(changed_at, change_id), so it is one aggregation with map-side partial
-results, and merging more changes later gives the same answer.
+(changed_at, change_id).  A fold holds these maxima for one booking, deleted
+ones too, so folds of any batches merge to the fold of all their changes.  The
+plain booking table has lost that order: keep the folds where more changes follow.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from studiobook.schemas import BOOKING_STATE
 
 FIELDS = ("customer_id", "package_id", "session_at", "status", "total")
 STATE_COLUMNS = tuple(f.name for f in BOOKING_STATE.fields)
+FOLD_COLUMNS = ("anchor", "last_update", *[f"upd_{f}" for f in FIELDS])
 
 
 def booking_state(bookings: DataFrame) -> DataFrame:
     """The booking table as change-feed state.
 
     Copies of a booking are not removed here: they are identical, so the
-    per-booking maximum in :func:`fold_aggregates` absorbs them without an
+    per-booking maximum in :func:`merge_folds` absorbs them without an
     extra shuffle.
     """
     cols = ["booking_id", *FIELDS]
@@ -33,37 +35,39 @@ def booking_state(bookings: DataFrame) -> DataFrame:
     return bookings.select(*cols, last.alias("last_change_id"))
 
 
-def change_events(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored rows (phase 0) and changes (phase 1) as one event table.
+def _event_folds(events: DataFrame) -> DataFrame:
+    """Every event as a fold of its own."""
+    order = ["phase", "changed_at", "change_id"]
+    is_anchor = F.col("op").isin("stored", "insert", "delete")
+    is_update = F.col("op") == "update"
+    return events.select(
+        "booking_id",
+        F.when(is_anchor, F.struct(*order, "op", *FIELDS, "last_change_id")).alias("anchor"),
+        F.when(is_update, F.struct(*order)).alias("last_update"),
+        *[F.when(is_update & F.col(f).isNotNull(), F.struct(*order, f)).alias(f"upd_{f}")
+          for f in FIELDS])
 
-    Redelivered changes are exact copies; the per-booking maxima of
-    :func:`fold_aggregates` absorb them, so they apply once without a shuffle
-    by change_id.
-    """
-    stored = state.select(
+
+def stored_folds(bookings: DataFrame) -> DataFrame:
+    """The rows of a booking table as folds that are older than any change."""
+    return _event_folds(booking_state(bookings).select(
         "booking_id", F.lit(0).alias("phase"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"), F.lit("stored").alias("op"),
-        *FIELDS, "last_change_id")
-    feed = changes.select(
+        *FIELDS, "last_change_id"))
+
+
+def change_folds(changes: DataFrame) -> DataFrame:
+    """Every change as a fold.  Redelivered changes are exact copies, which merge away."""
+    return _event_folds(changes.select(
         "booking_id", F.lit(1).alias("phase"), "changed_at", "change_id",
         F.lower(F.trim("op")).alias("op"), *FIELDS,
-        F.col("change_id").alias("last_change_id"))
-    return stored.unionByName(feed)
+        F.col("change_id").alias("last_change_id")))
 
 
-def fold_aggregates():
-    """The per-booking aggregates that summarise any set of events."""
-    order = ["phase", "changed_at", "change_id"]
-    is_anchor = F.col("op").isin("stored", "insert", "delete")
-    is_update = F.col("op") == "update"
-    aggs = [F.max(F.when(is_anchor, F.struct(*order, "op", *FIELDS, "last_change_id")))
-            .alias("anchor"),
-            F.max(F.when(is_update, F.struct(*order))).alias("last_update")]
-    for f in FIELDS:
-        aggs.append(F.max(F.when(is_update & F.col(f).isNotNull(), F.struct(*order, f)))
-                    .alias(f"upd_{f}"))
-    return aggs
+def merge_folds(folds: DataFrame) -> DataFrame:
+    """One fold per booking, in one aggregation with map-side partial results."""
+    return folds.groupBy("booking_id").agg(*[F.max(c).alias(c) for c in FOLD_COLUMNS])
 
 
 def _ord(name: str):
@@ -72,7 +76,7 @@ def _ord(name: str):
 
 
 def resolve_folds(folded: DataFrame) -> DataFrame:
-    """Booking rows from the per-booking aggregates; deleted bookings drop out."""
+    """Booking rows from merged folds; deleted bookings drop out."""
     anchor = _ord("anchor")
     present = folded.where(F.col("anchor").isNotNull() & (F.col("anchor.op") != "delete"))
     cols = [F.col("booking_id")]
@@ -94,8 +98,8 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     delete removes it.  Redelivered changes apply once, and applying the same
     batch again changes nothing.
     """
-    events = change_events(booking_state(bookings), changes)
-    return resolve_folds(events.groupBy("booking_id").agg(*fold_aggregates()))
+    return resolve_folds(merge_folds(
+        stored_folds(bookings).unionByName(change_folds(changes))))
 
 
 def bookings_as_of(bookings: DataFrame, changes: DataFrame, instant) -> DataFrame:

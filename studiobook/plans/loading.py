@@ -18,10 +18,11 @@ from studiobook.functions import session_date
 from studiobook.operators import customers as cust_ops
 from studiobook.operators import reports, sheet
 from studiobook.plans.common import Tables
-from studiobook.schemas import LOADED_BOOKINGS
+from studiobook.schemas import CUSTOMERS, LOADED_BOOKINGS
 from studiobook.session import new_work_dir
-from studiobook.sources.sinks import write_snapshot
+from studiobook.sources.sinks import write_snapshot, write_table
 from studiobook.sources.tables import conform, distinct_bookings
+from studiobook.sources.versions import commit_version, latest_version, new_version
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the sheet steps.
@@ -221,24 +222,55 @@ def etl_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 def explode_sheet_addons(spark: SparkSession, root: str,
                          out: str | None = None) -> DataFrame:
     """Bridge rows of the staged bookings' add-on cells; stores unmatched names."""
-    bridge, unmatched = sheet.explode_addons(dedupe_sheet_rows(spark, root),
-                                             Tables(spark, root).addons)
     folder = out or new_work_dir(spark, "sheet-addons")
+    staged = write_snapshot(dedupe_sheet_rows(spark, root), f"{folder}/staged")
+    bridge, unmatched = sheet.explode_addons(staged, Tables(spark, root).addons)
     write_snapshot(unmatched, f"{folder}/unmatched_addons")
     return write_snapshot(bridge, f"{folder}/bridge")
 
 
-def build_customer_dimension(spark: SparkSession, root: str,
-                             out: str | None = None) -> DataFrame:
-    """Sheet people matched to accounts by email; new people appended as accounts."""
-    t = Tables(spark, root)
+def account_table(customers: DataFrame, accounts: str) -> str:
+    """Path of the customer table stored below ``accounts``.
+
+    The first call starts the table from ``customers``; later ones find it there,
+    with every account added since.
+    """
+    spark = customers.sparkSession
+    version = latest_version(spark, accounts)
+    if version is None:
+        version = new_version(accounts)
+        write_table(conform(customers, CUSTOMERS), f"{version}/customers")
+        commit_version(spark, version)
+    return f"{version}/customers"
+
+
+def match_accounts(staged: DataFrame, customers: DataFrame, folder: str,
+                   accounts: str) -> tuple[DataFrame, DataFrame]:
+    """Store the customer dimension and append its new people to the customer table.
+
+    Returns both.  People added by an earlier run are accounts like any other, so
+    the same rows add nobody again.
+    """
+    spark = staged.sparkSession
+    path = account_table(customers, accounts)
+    known = spark.read.schema(CUSTOMERS).parquet(path)
+    dimension = write_snapshot(cust_ops.build_customer_dimension(staged, known),
+                               f"{folder}/dimension")
+    cust_ops.check_new_ids(dimension, known)
+    write_table(conform(cust_ops.new_accounts(dimension), CUSTOMERS), path, "append")
+    return dimension, spark.read.schema(CUSTOMERS).parquet(path)
+
+
+def build_customer_dimension(spark: SparkSession, root: str, out: str | None = None,
+                             accounts: str | None = None) -> DataFrame:
+    """Sheet people matched to accounts by email; new people appended as accounts.
+
+    ``accounts`` is the folder of the stored customer table, see :func:`account_table`.
+    """
     folder = out or new_work_dir(spark, "customer-dimension")
-    dim = write_snapshot(cust_ops.build_customer_dimension(dedupe_sheet_rows(spark, root),
-                                                           t.customers),
-                         f"{folder}/dimension")
-    cust_ops.check_new_ids(dim, t.customers)
-    write_snapshot(cust_ops.new_accounts(dim), f"{folder}/new_accounts")
-    return dim
+    dimension, _ = match_accounts(dedupe_sheet_rows(spark, root), Tables(spark, root).customers,
+                                  folder, accounts or f"{folder}/accounts")
+    return dimension
 
 
 def package_lookup(packages: DataFrame) -> DataFrame:
@@ -334,9 +366,12 @@ class LoadResult:
 
 def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: DataFrame,
                      packages: DataFrame, addons: DataFrame, addon_lines: DataFrame,
-                     out: str) -> LoadResult:
+                     out: str, accounts: str | None = None) -> LoadResult:
     """Load one batch of raw sheet rows onto the current tables; store the results.
 
+    New people join the customer table stored below ``accounts``, which the first
+    load starts from ``customers``.
+
     ``bookings`` may be the raw booking table or the result of an earlier
     load; loading the same rows again gives the same booking table.
     """
@@ -344,14 +379,8 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
     valid, rejected = sheet.split_valid(typed)
     quarantine = write_snapshot(rejected, f"{out}/quarantine")
     staged = write_snapshot(sheet.dedupe_latest(valid), f"{out}/staged")
-    dimension = write_snapshot(cust_ops.build_customer_dimension(staged, customers),
-                               f"{out}/dimension")
-    cust_ops.check_new_ids(dimension, customers)
-    # Only the new accounts are stored; the customer table is the stored table
-    # plus them, so a load never copies every existing account.
-    added = write_snapshot(conform(cust_ops.new_accounts(dimension), customers.schema),
-                           f"{out}/new_customers")
-    all_customers = conform(customers, customers.schema).unionByName(added)
+    dimension, all_customers = match_accounts(staged, customers, out,
+                                              accounts or f"{out}/accounts")
     resolved = resolve_keys(staged, dimension, packages)
     bridge, unmatched = sheet.explode_addons(staged, addons)
     write_snapshot(unmatched, f"{out}/unmatched_addons")

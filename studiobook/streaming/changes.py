@@ -6,29 +6,30 @@ taking maxima, so redelivered changes apply once, late changes land in
 (changed_at, change_id) order whatever batch they arrive in, and a replayed
 batch changes nothing.  The stream keeps no state of its own: the work of a
 batch is proportional to the batch, and the booking table is read as the
-stored snapshot merged with the folds (:func:`current_bookings`).
+stored rows merged with the folds (:func:`current_bookings`).  From time to time
+:func:`compact_bookings` merges the batches into one stored state; readers then
+skip them, and their folders may be removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from studiobook.operators import changes as change_ops
-from studiobook.schemas import BOOKING_CHANGES, BOOKING_STATE
-from studiobook.sources.sinks import write_snapshot
-from studiobook.streaming.folds import trigger_options, max_merge, read_batch_outputs, write_batch_output
-
-FOLD_COLUMNS = ["anchor", "last_update", *[f"upd_{f}" for f in change_ops.FIELDS]]
+from studiobook.schemas import BOOKING_CHANGES
+from studiobook.sources.sinks import write_table
+from studiobook.sources.versions import commit_version, latest_version, new_version
+from studiobook.streaming.folds import read_batch_outputs, trigger_options, write_batch_output
 
 
 def _fold(changes: DataFrame) -> DataFrame:
-    events = change_ops.change_events(
-        changes.sparkSession.createDataFrame([], BOOKING_STATE), changes)
-    return events.groupBy("booking_id").agg(*change_ops.fold_aggregates())
+    return change_ops.merge_folds(change_ops.change_folds(changes))
 
 
-def fold_schema(spark: SparkSession):
+def fold_schema(spark: SparkSession) -> T.StructType:
     return _fold(spark.createDataFrame([], BOOKING_CHANGES)).schema
 
 
@@ -49,19 +50,49 @@ def start_change_stream(spark: SparkSession, source: str, fold_root: str, checkp
     return writer.start()
 
 
-def current_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str) -> DataFrame:
-    """The booking table: the stored rows merged with every stored fold."""
-    stored = change_ops.change_events(change_ops.booking_state(bookings),
-                                      spark.createDataFrame([], BOOKING_CHANGES))
-    stored_folds = stored.groupBy("booking_id").agg(*change_ops.fold_aggregates())
-    batches = read_batch_outputs(spark, fold_root, stored_folds.schema) \
-        .select(*stored_folds.columns)
-    merged = max_merge(stored_folds.unionByName(batches), "booking_id", FOLD_COLUMNS)
-    return change_ops.resolve_folds(merged)
+def _state_and_batches(spark: SparkSession, bookings: DataFrame, fold_root: str,
+                       states: str | None) -> tuple[DataFrame, DataFrame]:
+    """The newest stored state, else the booking table, and the batches it doesn't hold."""
+    schema = fold_schema(spark)
+    batches = read_batch_outputs(
+        spark, fold_root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    version = latest_version(spark, states) if states else None
+    if version is None:
+        return change_ops.stored_folds(bookings), batches
+    held = int(spark.read.parquet(f"{version}/manifest").first()["held_batch"])
+    return (spark.read.schema(schema).parquet(f"{version}/folds"),
+            batches.where(F.col("batch_id") > held))
 
 
-def compact_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
-                     out: str) -> DataFrame:
-    """Write the current booking table as a new snapshot at ``out``."""
-    return write_snapshot(current_bookings(spark, bookings, fold_root), out)
+def _merged(state: DataFrame, batches: DataFrame) -> DataFrame:
+    return change_ops.merge_folds(state.unionByName(batches.drop("batch_id")))
+
+
+def current_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
+                     states: str | None = None) -> DataFrame:
+    """The booking table: the stored rows merged with every stored fold.
 
+    ``states`` is the folder that :func:`compact_bookings` writes to; its newest
+    state takes the place of ``bookings`` and of the batches merged into it.
+    """
+    return change_ops.resolve_folds(
+        _merged(*_state_and_batches(spark, bookings, fold_root, states)))
+
+
+def compact_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
+                     states: str) -> int:
+    """Merge all batches into a new state below ``states``.
+
+    Returns the number of the last batch that readers skip from now on (-1: none).
+    The newest batch may still be replayed after a failure, so it is read again.
+    """
+    state, batches = _state_and_batches(spark, bookings, fold_root, states)
+    newest = batches.agg(F.max("batch_id").alias("b")).first()["b"]
+    previous = latest_version(spark, states)
+    if newest is None and previous is not None:
+        return int(spark.read.parquet(f"{previous}/manifest").first()["held_batch"])
+    held = -1 if newest is None else newest - 1
+    version = new_version(states)
+    write_table(_merged(state, batches), f"{version}/folds")
+    commit_version(spark, version, held_batch=held)
+    return held

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
@@ -27,11 +26,6 @@ def read_batch_outputs(spark, root: str, schema) -> DataFrame:
         raise
 
 
-def max_merge(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per ``key``, the maximum of every column: how folds from batches combine."""
-    return df.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
-
-
 def trigger_options(max_files_per_trigger: int | None) -> dict:
     """File-source options: all new files per batch unless a cap is given.
 

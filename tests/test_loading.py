@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studiobook.plans.common import Tables
-from studiobook.plans.loading import load_sheet_batch
+from studiobook.plans.loading import account_table, build_customer_dimension, load_sheet_batch
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -27,3 +27,20 @@ def test_reload_is_idempotent(spark, scale, tmp_path):
                                    + counts["rows_loaded"])
     assert first.quarantine.count() == counts["rows_rejected"]
     assert set(first.quarantine.columns) >= {"source_file", "source_row", "reasons"}
+
+
+def test_new_people_join_the_stored_customer_table_once(spark, small_root, tmp_path):
+    """Another session finds old and new accounts in one table and adds nobody."""
+    accounts = str(tmp_path / "accounts")
+    first = build_customer_dimension(spark, small_root, str(tmp_path / "one"), accounts)
+    new = first.where("is_new").count()
+    assert new > 0
+    other = spark.newSession()
+    customers = Tables(other, small_root).customers
+    stored = other.read.parquet(account_table(customers, accounts))
+    assert stored.count() == customers.count() + new
+    again = build_customer_dimension(other, small_root, str(tmp_path / "two"), accounts)
+    assert again.where("is_new").count() == 0
+    assert again.drop("is_new").exceptAll(
+        other.read.parquet(str(tmp_path / "one/dimension")).drop("is_new")).isEmpty()
+    assert other.read.parquet(account_table(customers, accounts)).count() == stored.count()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 from decimal import Decimal
 
@@ -57,6 +58,26 @@ def test_change_stream_equals_batch_across_restart(spark, tmp_path):
     assert sorted(got.collect()) == sorted(apply_changes(base, changes).collect())
 
 
+def test_compacted_state_takes_late_changes(spark, tmp_path):
+    """The feed gives the same table when old batches are merged and their folders gone."""
+    changes, rows = feed_frames(spark)
+    base = spark.createDataFrame([(10, 1, "P0", _t(9), "confirmed", Decimal("1.00"), None)],
+                                 BOOKING_STATE)
+    landing, folds, ckpt, states = (str(tmp_path / x) for x in ("in", "folds", "ckpt", "states"))
+    # Newest changes first: every later batch holds changes older than those applied.
+    newest_first = sorted(rows, key=lambda r: r[3], reverse=True)
+    for start in range(0, len(rows), 2):
+        _land(spark, newest_first[start:start + 2], landing)
+        change_stream.start_change_stream(spark, landing, folds, ckpt).awaitTermination()
+        held = change_stream.compact_bookings(spark, base, folds, states)
+        for batch in range(held + 1):
+            shutil.rmtree(f"{folds}/batch_id={batch}", ignore_errors=True)
+    assert held == 2 and os.listdir(folds) == ["batch_id=3"]
+    assert change_stream.compact_bookings(spark, base, folds, states) == 2
+    got = change_stream.current_bookings(spark, base, folds, states)
+    assert sorted(got.collect()) == sorted(apply_changes(base, changes).collect())
+
+
 def test_daily_stream_drops_late_and_counts_once(spark, tmp_path):
     _, rows = feed_frames(spark)
     landing, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
