@@ -192,12 +192,17 @@ def _met_in_cells(classes: DataFrame) -> DataFrame:
 
 
 def _comparison_blocks(members: DataFrame) -> DataFrame:
-    """Deal groups too large for one task into blocks; every two blocks meet once."""
-    weight = members.groupBy("leader").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS))
-        .cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    met = members.join(weight, "leader").withColumn("own", own).withColumn(
+    """Deal groups too large for one task into blocks; every two blocks meet once.
+
+    Only the sizes of these few groups are joined, so Spark sends them to the
+    members instead of gathering a large group in one task.
+    """
+    weight = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS))
+    large = stored(members.groupBy("leader").agg(weight.cast("int").alias("split"))
+                   .where("split > 1"), "large-groups")
+    met = members.join(large, "leader", "left").withColumn(
+        "blocks", F.coalesce("split", F.lit(1))).withColumn(
+        "own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return met.where((F.col("blocks") == 1) | (F.col("own") != F.col("other"))).select(
         "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep")
