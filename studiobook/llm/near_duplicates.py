@@ -191,7 +191,7 @@ def _met_in_cells(classes: DataFrame) -> DataFrame:
             .groupBy("leader", "rep").agg(F.first("n_shingles").alias("n_shingles")))
 
 
-def _comparison_blocks(members: DataFrame) -> DataFrame:
+def comparison_blocks(members: DataFrame) -> DataFrame:
     """Deal groups too large for one task into blocks; every two blocks meet once.
 
     Only the sizes of these few groups are joined, so Spark sends them to the
@@ -224,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")),
                      "shingle-classes")
     members = stored(_met_in_cells(classes), "sketch-groups")
-    blocks = _comparison_blocks(members)
+    blocks = comparison_blocks(members)
     if members.count() <= BROADCAST_IDS:
         blocks = F.broadcast(blocks)
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), whole_text().alias("text"))

@@ -12,6 +12,7 @@ the links say which occurrences repeat the same passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from studiobook.llm.near_duplicates import comparison_blocks, linked_pairs
 from studiobook.llm.shingles import POSITION_FACTORS, SHINGLE_WORDS, mixed, shingle_set, word_hashes
 from studiobook.llm.tables import read, stored, whole_text
 from studiobook.operators.components import connected_components
@@ -100,25 +102,58 @@ def _shingles_of(texts: pd.Series, first: pd.Series, end: pd.Series) -> pd.Serie
     return pd.Series([cut(*x) for x in zip(texts, first, end, strict=True)])
 
 
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside every group of rows sorted by group; a group may span batches."""
+    def links(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids = rows.column("rep").to_numpy()
+        lists = rows.column("s").combine_chunks()
+        ends = lists.offsets.to_numpy()
+        shingles = lists.values.to_numpy().view(np.uint64)
+        found = []
+        for a, b in pairwise(starts):
+            sets = [shingles[ends[i]:ends[i + 1]] for i in range(a, b)]
+            if b - a > 2 or SIMILAR * max(map(len, sets)) <= min(map(len, sets)):
+                found += [(ids[a + x], ids[a + y]) for x, y in linked_pairs(sets)]
+        both = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["leader", "print"])
+
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if waiting is not None:
+            rows = pa.concat_tables([waiting, rows])
+        group = np.stack([rows.column(c).to_numpy() for c in ("leader", "i", "j")])
+        starts = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0)])
+        yield links(rows, starts)
+        waiting = rows.slice(starts[-1])
+    if waiting is not None:
+        yield links(waiting, np.array([0, waiting.num_rows]))
+
+
 def _similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links between paragraph classes that are similar but not equal."""
+    """Links between paragraph classes that are similar but not equal.
+
+    All classes that share a band meet in the group of the smallest of them, where
+    each is compared with every other; only links leave the task.
+    """
     banded = classes.select("print", F.explode(F.array(
         *[F.col(f"band{b}") for b in range(BANDS)])).alias("key"))
     same = Window.partitionBy("key")
-    pairs = stored(banded.withColumn("leader", F.min("print").over(same))
-                   .where("leader <> print").select("leader", "print").distinct(), "band-pairs")
-    ends = pairs.select(F.explode(F.array("leader", "print")).alias("print")).distinct()
+    members = stored(banded.withColumn("leader", F.min("print").over(same))
+                     .withColumn("last", F.max("print").over(same)).where("leader < last")
+                     .select("leader", F.col("print").alias("rep")).distinct(), "band-groups")
+    ends = members.select(F.col("rep").alias("print")).distinct()
     places = stored(classes.join(ends, "print").select("print", "at.*", "end_word"), "band-places")
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
     sets = stored(texts.join(places, "doc_id").select(
-        "print", _shingles_of("text", "first_word", "end_word").alias("s"))
-        .dropDuplicates(["print"]), "band-sets")
-    compared = pairs.join(sets, "print").join(
-        sets.select(F.col("print").alias("leader"), F.col("s").alias("t")), "leader")
-    common = F.size(F.array_intersect("s", "t"))
-    return compared.where(common >= SIMILAR * (F.size("s") + F.size("t") - common)).select(
-        "leader", "print")
+        F.col("print").alias("rep"), _shingles_of("text", "first_word", "end_word").alias("s"))
+        .dropDuplicates(["rep"]), "band-sets")
+    # Paragraphs have few shingles, so their number alone says how large a group is.
+    blocks = comparison_blocks(members.withColumn("n_shingles", F.lit(0)))
+    return blocks.join(sets, "rep").repartition("leader", "i", "j") \
+        .sortWithinPartitions("leader", "i", "j").mapInArrow(_compare_groups, "leader long, print long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -155,6 +155,22 @@ def test_a_pasted_passage_is_found_wherever_it_stands(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_all_paragraphs_of_a_band_are_compared(spark, monkeypatch):
+    """Made-up paragraphs; an unrelated one has the smallest print of the band."""
+    rng = random.Random(5)
+    base = _words(rng, 40)
+    texts = spark.createDataFrame([(1, _words(rng, 40)), (2, base), (3, base + " more"), (4, _words(rng, 40))],
+                                  "doc_id long, text string")
+    classes = spark.createDataFrame(
+        [(p, (d, 0), 41, 7, 7, 7, 7) for p, d in ((-9, 1), (5, 2), (6, 3), (8, 4))],
+        "print long, at struct<doc_id:long,first_word:int>, end_word int, "
+        "band0 long, band1 long, band2 long, band3 long")
+    for block in (4_000, 1):
+        monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
+        found = passages._similar_classes(texts, classes).collect()
+        assert {tuple(sorted(r)) for r in found} == {(5, 6)}
+
+
 def test_personal_data(spark, nothing):
     """The addresses, numbers and the key are made up for this test."""
     text = ("\U0001f600 mail a.b@example.com or 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111, "
