@@ -37,7 +37,7 @@ CELL_SHINGLES = 3
 BLOCK_SHINGLES = 2_000_000
 #: Documents of one comparison task, about.
 BLOCK_DOCS = 4_000
-#: Up to this many ids are sent to every executor; more are joined by a shuffle.
+#: Up to this many rows of blocks are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: One document in so many is looked at to find keys that very many documents file.
 FULL_SAMPLE = 64
@@ -225,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      "shingle-classes")
     members = stored(_met_in_cells(classes), "sketch-groups")
     blocks = comparison_blocks(members)
-    if members.count() <= BROADCAST_IDS:
+    if blocks.count() <= BROADCAST_IDS:  # a member of a split group is in many blocks
         blocks = F.broadcast(blocks)
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), whole_text().alias("text"))
     links = texts.join(blocks, "rep").groupBy("leader", "i", "j").applyInPandas(

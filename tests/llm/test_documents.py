@@ -102,6 +102,19 @@ def test_near_duplicate_groups(docs, rows, nothing, monkeypatch):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_only_few_rows_are_broadcast(spark, monkeypatch):
+    """A group of made-up near copies is dealt over blocks that repeat its members."""
+    sent = []
+    broadcast = near_duplicates.F.broadcast
+    monkeypatch.setattr(near_duplicates.F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", 100)
+    base = _words(random.Random(4), 100)
+    rows = spark.createDataFrame([(i, f"{base} end{i}") for i in range(40)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(rows).collect()
+    assert {r["component_id"] for r in found} == {0} and max(sent) <= 100
+
+
 def test_mix_meets_its_targets(docs, nothing):
     plan = mixing.fair_queue(docs).toPandas()
     by_source = plan.assign(taken=plan["size"] * plan["epochs"]).groupby(
