@@ -2,7 +2,7 @@
 
 The first pass decides on blocks that tell by themselves: navigation, adverts and
 the like by the element they stand in, lists of links by their link density, prose
-by its length and its share of stop words.  Short blocks stay open; the second pass
+by its length and, in languages with a list, its share of stop words.  Short blocks stay open; the second pass
 gives each the label of the nearest decided block around it.
 """
 
@@ -31,6 +31,10 @@ au avec ce dans de du elle en est et il la le les par pas pour que qui sur un un
 con del el es la las lo los no para por se su un una y
 """.split())
 
+#: Letters of scripts that put no spaces between words; two count as a word.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
 fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre
 section summary table tbody td tfoot th thead title tr ul""".split())
@@ -121,17 +125,37 @@ class _Reader(HTMLParser):
                 self.blocks[-1].linked += len(data)
 
 
-def _decide(block: Block, text: str) -> bool | None:
-    """True for main text, False for surroundings, None for a short open block."""
+def _size(text: str) -> int:
+    """Number of words, also in scripts without spaces."""
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+
+
+def _stops(text: str) -> int:
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in text.lower().split())
+
+
+def _has_known_language(blocks: list[tuple[Block, str]]) -> bool:
+    """Whether the stop words tell prose on this page: some long block has its share
+    of them, and all long blocks together have at least half of it."""
+    long = [(n, _stops(t)) for b, t in blocks if not b.around and b.linked <= LINK_SHARE * len(t)
+            and (n := _size(t)) >= LONG_BLOCK]
+    return any(s >= STOP_SHARE * n for n, s in long) and \
+        2 * sum(s for _, s in long) >= STOP_SHARE * sum(n for n, _ in long)
+
+
+def _decide(block: Block, text: str, known: bool) -> bool | None:
+    """True for main text, False for surroundings, None for a short open block.
+
+    Stop words only count on pages in a ``known`` language.
+    """
     if block.around:
         return False
-    words = text.lower().split()
-    if block.linked > LINK_SHARE * len(text) and not (block.content and len(words) >= LONG_BLOCK):
+    size = _size(text)
+    if block.linked > LINK_SHARE * len(text) and not (block.content and size >= LONG_BLOCK):
         return False if not block.content else None
-    if len(words) < LONG_BLOCK:
+    if size < LONG_BLOCK:
         return None
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
-    return bool(block.content) or stops >= STOP_SHARE * len(words)
+    return bool(block.content) or not known or _stops(text) >= STOP_SHARE * size
 
 
 def main_text(html: str | None) -> str:
@@ -147,7 +171,8 @@ def main_text(html: str | None) -> str:
     blocks = [(b, t) for b in reader.blocks if (t := b.text())]
     if any(b.content and not b.around for b, _ in blocks):
         blocks = [(b, t) for b, t in blocks if b.content and not b.around]
-    labels = [_decide(b, t) for b, t in blocks]
+    known = not any(b.content for b, _ in blocks) and _has_known_language(blocks)
+    labels = [_decide(b, t, known) for b, t in blocks]
     decided = [i for i, x in enumerate(labels) if x is not None]
     out, after = [], 0
     for i, (block, text) in enumerate(blocks):

@@ -25,6 +25,14 @@ def test_prose_is_found_on_pages_without_an_article():
     assert html_text.main_text(page) == f"{prose} Yes. {prose}"
 
 
+def test_prose_is_found_in_languages_without_a_stop_word_list():
+    for prose in ("Утром старый рыбак вышел к морю и долго смотрел на волны, потому что ветер ещё не утих за ночь",
+                  "Rano stary rybak wyszedł nad morze i długo patrzył na fale, bo wiatr jeszcze nie ucichł po nocy",
+                  "清晨，老渔夫来到海边，久久地望着波浪，因为夜里的风还没有停下来，他只好坐在船上等待天气变好。"):
+        page = f"<ul><li><a>One</a><li><a>Two</a></ul><div><p>{prose}</p></div>"
+        assert html_text.main_text(page) == prose
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PAGE", 8)
     monkeypatch.setattr(vector_search, "NODE_PAGES", 2)
