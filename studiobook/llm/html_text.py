@@ -44,11 +44,16 @@ _HIDDEN = frozenset("head script style noscript template svg math iframe object
 #: Elements that hold what surrounds an article.
 _AROUND = frozenset("nav footer header aside form menu dialog button select textarea".split())
 _CONTENT = frozenset(("article", "main"))
+#: Elements that may stand in a head; any other one ends it.
+_IN_HEAD = frozenset("base link meta title noscript script style template".split())
 #: Words in class, id or role that mark such surroundings.
 _AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"consent|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names that never belong to a wrapper of the main text, however much they hold.
+_NEVER_WRAPS = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|comments?|cookies?|consent|disqus|newsletter|popup|related|respond)(?:$|[\s_-])", re.I)
 
 
 @dataclass
@@ -59,6 +64,7 @@ class Block:
     linked: int = 0
     around: bool = False
     content: int = 0  # number of the article it stands in, 0 for none
+    wraps: tuple[int, ...] = ()  # forms and named elements around it that may wrap the main text
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -70,18 +76,28 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, around, article
-        self.links = self.articles = 0
+        self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, hidden, around, article, wraps
+        self.links = self.articles = self.wrappers = 0
         self.cut()
 
-    def state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def state(self) -> tuple[bool, bool, int, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, 0, ())
+
+    def end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.cut()
 
     def cut(self) -> None:
-        _, around, content = self.state()
-        self.blocks.append(Block(around=around, content=content))
+        _, around, content, wraps = self.state()
+        self.blocks.append(Block(around=around, content=content, wraps=wraps))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and any(o[0] == "head" for o in self.open):
+            self.handle_endtag("head")
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.blocks[-1].parts.append(" ")
         if tag == "a":
@@ -90,19 +106,21 @@ class _Reader(HTMLParser):
             if tag in ("p", "hr"):
                 self.cut()
             return
-        hidden, around, content = self.state()
+        hidden, around, content, wraps = self.state()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in _CONTENT and not content and not around:
             self.articles += 1
             content = self.articles
         if tag in ("body", "html"):
             named = ""
-        around = around or tag in _AROUND or bool(named and _AROUND_NAMES.search(named))
-        if tag == "header" and content and not self.state()[1]:
-            around = False  # the heading of an article
+        if tag != "header" or not content:  # not the heading of an article
+            around = around or tag in _AROUND - {"form"} or bool(_NEVER_WRAPS.search(named))
+            if not around and (tag == "form" or _AROUND_NAMES.search(named)):
+                self.wrappers += 1
+                wraps = (*wraps, self.wrappers)
         hidden = hidden or tag in _HIDDEN or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, hidden, around, content))
-        if tag != "span" or around != self.blocks[-1].around:
+        self.open.append((tag, hidden, around, content, wraps))
+        if tag != "span" or (around, wraps) != (self.blocks[-1].around, self.blocks[-1].wraps):
             self.cut()
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,12 +137,39 @@ class _Reader(HTMLParser):
             self.cut()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.state()[0]:
             self.blocks[-1].parts.append(data)
             if self.links:
                 self.blocks[-1].linked += len(data)
 
 
+def _settle_wrappers(blocks: list[tuple[Block, str]]) -> None:
+    """Mark what stands in forms and named elements as surroundings, unless such an
+    element wraps the main text: it holds more unlinked text than all that is free
+    of marks outside of it, and no article is outside.  Outer elements come first."""
+    inside, parents = {}, {}
+    for block, text in blocks:
+        for depth, w in enumerate(block.wraps):
+            inside.setdefault(w, 0)
+            parents[w] = block.wraps[:depth]
+            if not block.around and block.linked <= LINK_SHARE * len(text):
+                inside[w] += len(text)
+    ignored = set()
+    free = [(b, t) for b, t in blocks if not b.around and not b.wraps]
+    article = any(b.content for b, _ in free)
+    outside = sum(len(t) for b, t in free if b.linked <= LINK_SHARE * len(t))
+    for w in sorted(inside):
+        if not article and inside[w] > outside and ignored.issuperset(parents[w]):
+            ignored.add(w)
+            own = [(b, t) for b, t in blocks if not b.around and b.wraps and b.wraps[-1] == w]
+            article = any(b.content for b, _ in own)
+            outside += sum(len(t) for b, t in own if b.linked <= LINK_SHARE * len(t))
+    for block, _ in blocks:
+        block.around = block.around or not ignored.issuperset(block.wraps)
+
+
 def _size(text: str) -> int:
     """Number of words, also in scripts without spaces."""
     return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
@@ -169,6 +214,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     blocks = [(b, t) for b in reader.blocks if (t := b.text())]
+    _settle_wrappers(blocks)
     if any(b.content and not b.around for b, _ in blocks):
         blocks = [(b, t) for b, t in blocks if b.content and not b.around]
     known = not any(b.content for b, _ in blocks) and _has_known_language(blocks)

@@ -33,6 +33,17 @@ def test_prose_is_found_in_languages_without_a_stop_word_list():
         assert html_text.main_text(page) == prose
 
 
+def test_open_heads_and_wrappers_keep_the_text():
+    prose = "it was the best of the days and he had a cup of tea with the others in the garden"
+    for start in ("<body>", "<p>", ""):
+        assert html_text.main_text(f"<html><head><title>T</title>{start}{prose}") == prose
+    side = '<div class="sidebar"><p>More of the same</p></div><div id="comments"><p>%s</p></div>' % (prose * 3)
+    for wrapper in ("form", 'div class="has-sidebar"', 'div class="social-science"'):
+        for text in (f"<article><p>{prose}</p></article>", f"<div><p>{prose}</p></div>"):
+            page = f"<body><nav>Menu</nav><{wrapper}><form><div class='page-menu'>{text}{side}</div></form></{wrapper[:4]}>"
+            assert html_text.main_text(page) == prose
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PAGE", 8)
     monkeypatch.setattr(vector_search, "NODE_PAGES", 2)
