@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,18 +83,33 @@ def certain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9][0-9 ()./-]{5,30}[0-9](?![\w-])")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,200}(?![A-Za-z0-9+/_-])")
+_NUMBER_START = re.compile(r"(?<![\w.+-])\(?[0-9]")
+_NUMBER_RUN = re.compile(r"[0-9 ()./-]{1,32}")
+_NUMBER_END = re.compile(r"[0-9](?![\w-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
 _SECRET_WORDS = ("password", "passwd", "secret", "token", "key", "auth", "credential")
 _PERSON_WORDS = ("phone", "tel", "call", "mobile", "fax", "card", "account", "iban", "passport", "ssn")
 _PLAIN_WORDS = ("order", "version", "page", "chapter", "isbn", "part", "item", "build", "figure", "total")
 
 
+def _numbers(text: str) -> Iterator[Span]:
+    """Every span of 7 to 32 digits and separators with paired brackets, so also
+    each number of a list."""
+    ends = [m.end() for m in _NUMBER_END.finditer(text)]
+    for m in _NUMBER_START.finditer(text):
+        digit = m.end() - 1
+        last = _NUMBER_RUN.match(text, digit).end()
+        for end in ends[bisect_left(ends, digit + 7):bisect_right(ends, last)]:
+            for start in {m.start(), digit}:
+                if text.count("(", start, end) == text.count(")", start, end):
+                    yield start, end, "number"
+
+
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal; they may overlap each other."""
     if not _DIGIT.search(text):
         return []
-    return ([(m.start(), m.end(), "number") for m in _NUMBER.finditer(text)]
+    return ([*_numbers(text)]
             + [(m.start(), m.end(), "secret") for m in _KEY.finditer(text)
                if _DIGIT.search(m.group())])
 
@@ -138,13 +154,14 @@ def made_up_examples(count: int = EXAMPLES, seed: int = 7) -> list[tuple[str, st
         lambda: ("secret", rng.choice(['token = "', 'key: "', "token="]) + some("abcdef0123456789", rng.randint(32, 64)) + "4"),
         lambda: ("secret", rng.choice(["", "key ", "AWS "]) + some(capitals, 4) + some(capitals + "0123456789", 15) + "5"),
         lambda: ("secret", rng.choice(["", "token "]) + some(letters + capitals + "0123456789", rng.randint(24, 48)) + "3"),
+        lambda: ("secret", rng.choice(["", "token=", 'key: "']) + some(letters + capitals + "0123456789+/_-", rng.randint(65, 900)) + "8"),
     )
     plain = (
         lambda: ("number", rng.choice(["order ", "item ", "", "total "]) + digits(rng.randint(7, 13))),
         lambda: ("number", f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
         lambda: ("number", f"{rng.randint(10, 28)}/{rng.randint(10, 12)}/{rng.randint(1900, 2030)}"),
         lambda: ("number", "isbn " + f"978-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}"),
-        lambda: ("number", " ".join(digits(rng.randint(1, 3)) for _ in range(5))),
+        lambda: ("number", " ".join(digits(rng.randint(1, 4)) for _ in range(rng.randint(3, 8)))),
         lambda: ("number", f"{digits(2)}.{digits(2)}.{digits(3)}"),
         lambda: ("number", f"{rng.randint(1900, 1999)} - {rng.randint(2000, 2030)}"),
         lambda: ("secret", "-".join(word() for _ in range(5)) + "-" + digits(1)),
@@ -184,10 +201,16 @@ class SpanJudge:
     def select(self, text: str) -> list[Span]:
         """The certain spans, and the best accepted candidates that overlap no other span."""
         taken = certain_spans(text)
-        scored = [(self.score(features(text, *c)), c) for c in candidates(text)]
-        for score, c in sorted(scored, key=lambda x: (-x[0], x[1])):
-            if score >= self.thresholds[c[2]] and all(c[1] <= a or c[0] >= b for a, b, _ in taken):
-                taken.append(c)
+        scored = [(score, c) for c in candidates(text)
+                  if (score := self.score(features(text, *c))) >= self.thresholds[c[2]]]
+        covered = bytearray(len(text) if scored else 0)
+        if scored:
+            for a, b, _ in taken:
+                covered[a:b] = b"\1" * (b - a)
+        for _, (a, b, kind) in sorted(scored, key=lambda x: (-x[0], x[1][0], -x[1][1])):
+            if 1 not in covered[a:b]:
+                covered[a:b] = b"\1" * (b - a)
+                taken.append((a, b, kind))
         return sorted(taken, key=lambda s: (s[0], (*KINDS, *ADDED_KINDS).index(s[2])))
 
 
@@ -202,11 +225,23 @@ def _nested(node) -> tuple | float:
 
 def train_judge(spark: SparkSession, examples: list[tuple[str, str, bool]] | None = None,
                 precision: float = PRECISION) -> SpanJudge:
-    """Fit the trees on three quarters of the examples and set thresholds on the rest."""
+    """Fit the trees on three quarters of the examples and set thresholds on the rest.
+
+    Parts of a personal number, and spans that reach over two numbers, count as
+    wrong, so that each whole number wins.
+    """
     rows = []
     for text, kind, good in examples or made_up_examples():
-        start = next(a for a, b, k in candidates(text) if k == kind and b == len(text))
-        rows.append((features(text, start, len(text), kind), float(good)))
+        spans = [c for c in candidates(text) if c[2] == kind]
+        whole = min(c for c in spans if c[1] == len(text))
+        rows.append((features(text, *whole), float(good)))
+        if good:
+            rows += [(features(text, *c), 0.0) for c in spans if c != whole]
+        if good and kind == "number":
+            listed = f"{text} {text[whole[0]:]}"
+            second = (len(text) + 1, len(listed), kind)
+            rows += [(features(listed, *c), float(c == second)) for c in candidates(listed)
+                     if c[2] == kind and c[1] > len(text)]
     cut = len(rows) * 3 // 4
     frame = spark.createDataFrame(rows[:cut], "f array<double>, label double").coalesce(1).select(
         array_to_vector("f").alias("features"), "label").cache()

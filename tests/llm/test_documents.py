@@ -200,6 +200,18 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_spans(nothing, judge).count() == 0
 
 
+def test_long_keys_and_each_of_several_numbers_are_found(spark):
+    """The numbers and the keys are made up for this test."""
+    judge = personal_data.train_judge(spark)
+    rng = random.Random(9)
+    for size in (201, 700):
+        key = "".join(rng.choice("abcdefghijkABCDEFGHIJK0123456789") for _ in range(size))
+        assert (9, 9 + size, "secret") in judge.select(f'token = "{key}"')
+    for numbers in (["555-123-4567", "555-987-6543"], ["(555) 123-4567", "(555) 987-6543", "(555) 222-3434"]):
+        text = "phone " + " ".join(numbers)
+        assert [text[a:b] for a, b, _ in judge.select(text)] == numbers
+
+
 def test_quality_agrees_with_held_out_labels(spark, nothing):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{root}/labels.parquet").where("quality is not null")
