@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studiobook.llm.tables import SPACE, read, stored, whole_text
+from studiobook.llm.tables import SPACE, read, stored, unused_name, whole_text
 
 #: Entries that one bucket may hold before it is split.
 BUCKET_CAPACITY = 100_000
@@ -119,12 +119,13 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both doc_id and text are one document and stay once.
     """
+    kept_id, digest = unused_name(docs, "kept_id"), unused_name(docs, "digest")
     kept = deduplicate(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash")).distinct()
+        F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(digest)).distinct()
     repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     rows = docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
-    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.sha2(without_space(whole_text()), 256) == F.col("_hash")), "left_semi")
+    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id))
+                     & (F.sha2(without_space(whole_text()), 256) == F.col(digest)), "left_semi")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ gives each the label of the nearest decided block around it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -44,6 +45,11 @@ _HIDDEN = frozenset("head script style noscript template svg math iframe object
 #: Elements that hold what surrounds an article.
 _AROUND = frozenset("nav footer header aside form menu dialog button select textarea".split())
 _CONTENT = frozenset(("article", "main"))
+_KNOWN = _BLOCKS | _HIDDEN | _AROUND | {"span"}
+#: What an element ends when its end tag was left out, and what keeps it from doing so.
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+         "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
+         "tr": ({"tr"}, {"table"})}
 #: Elements that may stand in a head; any other one ends it.
 _IN_HEAD = frozenset("base link meta title noscript script style template".split())
 #: Words in class, id or role that mark such surroundings.
@@ -64,7 +70,7 @@ class Block:
     linked: int = 0
     around: bool = False
     content: int = 0  # number of the article it stands in, 0 for none
-    wraps: tuple[int, ...] = ()  # forms and named elements around it that may wrap the main text
+    wrap: int = 0  # the innermost form or named element around it that may wrap the main text
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -76,25 +82,49 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, hidden, around, article, wraps
-        self.links = self.articles = self.wrappers = 0
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, hidden, around, article, wrap
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.links = self.articles = 0
+        self.parents = [0]  # the wrapper around each wrapper
         self.cut()
 
-    def state(self) -> tuple[bool, bool, int, tuple[int, ...]]:
-        return self.open[-1][1:] if self.open else (False, False, 0, ())
+    def state(self) -> tuple[bool, bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0, 0)
+
+    def end_from(self, place: int) -> None:
+        """End the open element at ``place`` and all inside of it."""
+        self.count.subtract(o[0] for o in self.open[place:])
+        del self.open[place:]
+
+    def end_siblings(self, tag: str) -> None:
+        """End a paragraph, list item or cell whose end tag was left out before ``tag``."""
+        if self.count["p"]:
+            at = len(self.open) - 1
+            while self.open[at][0] == "span":
+                at -= 1
+            if self.open[at][0] == "p":
+                self.end_from(at)
+        ended, kept = _ENDS.get(tag, ((), ()))
+        if any(self.count[t] for t in ended):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in ended:
+                    self.end_from(at)
+                    return
+                if self.open[at][0] in kept:
+                    return
 
     def end_head(self) -> None:
         """End a head whose end tag was left out."""
         if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+            self.end_from(len(self.open) - 1)
             self.cut()
 
     def cut(self) -> None:
-        _, around, content, wraps = self.state()
-        self.blocks.append(Block(around=around, content=content, wraps=wraps))
+        _, around, content, wrap = self.state()
+        self.blocks.append(Block(around=around, content=content, wrap=wrap))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and any(o[0] == "head" for o in self.open):
+        if tag == "body" and self.count["head"]:
             self.handle_endtag("head")
         if tag not in _IN_HEAD:
             self.end_head()
@@ -102,11 +132,13 @@ class _Reader(HTMLParser):
             self.blocks[-1].parts.append(" ")
         if tag == "a":
             self.links += 1
-        if tag in _VOID or tag == "p" or tag not in _BLOCKS | _HIDDEN | _AROUND | {"span"}:
-            if tag in ("p", "hr"):
+        if tag in _BLOCKS:
+            self.end_siblings(tag)
+        if tag in _VOID or tag not in _KNOWN:
+            if tag == "hr":
                 self.cut()
             return
-        hidden, around, content, wraps = self.state()
+        hidden, around, content, wrap = self.state()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in _CONTENT and not content and not around:
             self.articles += 1
@@ -116,20 +148,21 @@ class _Reader(HTMLParser):
         if tag != "header" or not content:  # not the heading of an article
             around = around or tag in _AROUND - {"form"} or bool(_NEVER_WRAPS.search(named))
             if not around and (tag == "form" or _AROUND_NAMES.search(named)):
-                self.wrappers += 1
-                wraps = (*wraps, self.wrappers)
+                self.parents.append(wrap)
+                wrap = len(self.parents) - 1
         hidden = hidden or tag in _HIDDEN or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, hidden, around, content, wraps))
-        if tag != "span" or (around, wraps) != (self.blocks[-1].around, self.blocks[-1].wraps):
+        self.open.append((tag, hidden, around, content, wrap))
+        self.count[tag] += 1
+        if tag != "span" or (around, wrap) != (self.blocks[-1].around, self.blocks[-1].wrap):
             self.cut()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1 if self.count[tag] else -1, -1, -1):
             if self.open[i][0] == tag:
                 before = self.state()
-                del self.open[i:]
+                self.end_from(i)
                 if tag != "span" or before != self.state():
                     self.cut()
                 return
@@ -145,29 +178,25 @@ class _Reader(HTMLParser):
                 self.blocks[-1].linked += len(data)
 
 
-def _settle_wrappers(blocks: list[tuple[Block, str]]) -> None:
+def _settle_wrappers(blocks: list[tuple[Block, str]], parents: list[int]) -> None:
     """Mark what stands in forms and named elements as surroundings, unless such an
     element wraps the main text: it holds more unlinked text than all that is free
     of marks outside of it, and no article is outside.  Outer elements come first."""
-    inside, parents = {}, {}
+    own, has_article = [0] * len(parents), [False] * len(parents)
     for block, text in blocks:
-        for depth, w in enumerate(block.wraps):
-            inside.setdefault(w, 0)
-            parents[w] = block.wraps[:depth]
-            if not block.around and block.linked <= LINK_SHARE * len(text):
-                inside[w] += len(text)
-    ignored = set()
-    free = [(b, t) for b, t in blocks if not b.around and not b.wraps]
-    article = any(b.content for b, _ in free)
-    outside = sum(len(t) for b, t in free if b.linked <= LINK_SHARE * len(t))
-    for w in sorted(inside):
-        if not article and inside[w] > outside and ignored.issuperset(parents[w]):
+        if not block.around:
+            has_article[block.wrap] = has_article[block.wrap] or bool(block.content)
+            own[block.wrap] += len(text) if block.linked <= LINK_SHARE * len(text) else 0
+    inside = own.copy()
+    for w in range(len(parents) - 1, 0, -1):
+        inside[parents[w]] += inside[w] if parents[w] else 0
+    ignored, outside, article = {0}, own[0], has_article[0]
+    for w in range(1, len(parents)):
+        if not article and inside[w] > outside and parents[w] in ignored:
             ignored.add(w)
-            own = [(b, t) for b, t in blocks if not b.around and b.wraps and b.wraps[-1] == w]
-            article = any(b.content for b, _ in own)
-            outside += sum(len(t) for b, t in own if b.linked <= LINK_SHARE * len(t))
+            outside, article = outside + own[w], has_article[w]
     for block, _ in blocks:
-        block.around = block.around or not ignored.issuperset(block.wraps)
+        block.around = block.around or block.wrap not in ignored
 
 
 def _size(text: str) -> int:
@@ -214,7 +243,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     blocks = [(b, t) for b in reader.blocks if (t := b.text())]
-    _settle_wrappers(blocks)
+    _settle_wrappers(blocks, reader.parents)
     if any(b.content and not b.around for b, _ in blocks):
         blocks = [(b, t) for b, t in blocks if b.content and not b.around]
     known = not any(b.content for b, _ in blocks) and _has_known_language(blocks)

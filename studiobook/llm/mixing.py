@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studiobook.llm.tables import WORD, read, stored, whole_text
+from studiobook.llm.tables import WORD, read, stored, unused_name, whole_text
 from studiobook.operators.ordering import running_totals
 
 #: Weights of the sources in name order, repeated as often as needed.
@@ -97,14 +97,15 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     virtual finish time, so reading the output files in order reads the mix.
     Rows that repeat a doc_id are served once per row.
     """
+    served, finish = unused_name(docs, "served_id"), unused_name(docs, "finish")
     plan = (fair_queue(docs, seed).where("epochs > 0")
             .groupBy("doc_id").agg(F.min("finish_time").alias("f"), F.min("epoch_time").alias("e"),
                                    F.max("epochs").alias("n"))
-            .select(F.col("doc_id").alias("_id"), F.posexplode(F.sequence(F.lit(1), "n")), "f", "e")
-            .select("_id", (F.col("f") + F.col("pos") * F.col("e")).alias("_finish")))
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    return (joined.repartitionByRange("_finish", "_id").sortWithinPartitions("_finish", "_id")
-            .select(*[docs[c] for c in docs.columns]))
+            .select(F.col("doc_id").alias(served), F.posexplode(F.sequence(F.lit(1), "n")), "f", "e")
+            .select(served, (F.col("f") + F.col("pos") * F.col("e")).alias(finish)))
+    joined = docs.join(plan, F.col("doc_id").eqNullSafe(F.col(served)))
+    return (joined.repartitionByRange(finish, served).sortWithinPartitions(finish, served)
+            .drop(finish, served))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studiobook.llm.shingles import mixed, shingle_set
-from studiobook.llm.tables import read, stored, whole_text
+from studiobook.llm.tables import read, stored, unused_name, whole_text
 from studiobook.operators.components import connected_components
 
 #: Two documents link when 100 * intersection >= PERCENT * union.
@@ -243,9 +243,10 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Rows without a doc_id stay.
     """
+    dropped_id = unused_name(docs, "dropped_id")
     dropped = near_duplicate_groups(docs).where("component_id <> doc_id").select(
-        F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+        F.col("doc_id").alias(dropped_id)).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col(dropped_id), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a space inside pieces.
 GAP = "\u2581"
 #: A Python worker remembers up to twice so many encoded words, up to this length.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 100_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 40
 
 
 class PieceCodec:
@@ -73,7 +73,7 @@ class PieceCodec:
 
     def split(self, word: str) -> list[str]:
         """The pieces of a run of text that has spaces at its start only."""
-        size = len(word)
+        size, may_follow, shorter = len(word), self.may_follow, self.shorter
         longest = [1] * size
         for last, length in self.automaton.iter(word):  # longer matches come later
             longest[last - length + 1] = length
@@ -85,9 +85,9 @@ class PieceCodec:
             while piece is not None:
                 to = at + len(piece)
                 if ((closed is None or not closed[to >> 3] >> (to & 7) & 1)
-                        and (not pieces or self.may_follow(pieces[-1], piece))):
+                        and (not pieces or may_follow(pieces[-1], piece))):
                     break
-                piece = self.shorter.get(piece)
+                piece = shorter.get(piece)
             if piece is not None:
                 pieces.append(piece)
                 if to == size:
@@ -100,22 +100,24 @@ class PieceCodec:
                 closed[at >> 3] |= 1 << (at & 7)
                 piece = pieces.pop()
                 at -= len(piece)
-                piece = self.shorter.get(piece)
+                piece = shorter.get(piece)
 
     def _encode_word(self, word: str) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.split(word)))
+        return b"".join(map(self.packed.__getitem__, self.split(word.replace(" ", GAP))))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text between the begin and end ids, as little-endian
         unsigned 32-bit integers."""
-        words = _WORD.findall(self.model.normalize(text))
+        words = _WORD.findall(self.model.normalize(text).replace(GAP, " "))
         return self.begin + b"".join(map(self.words.__getitem__, words)) + self.end
 
     def decode(self, ids: bytes) -> str:
         return self.model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-_WORD = re.compile(f"{GAP}+[^{GAP}]*|[^{GAP}]+")
+#: Words with a plain space for the gap: they take half the memory.  A normalised
+#: text has no other spaces.
+_WORD = re.compile(" +[^ ]*|[^ ]+")
 
 
 class _Packed(dict):

@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from studiobook.llm import (
     exact_dedup,
@@ -219,3 +220,15 @@ def test_quality_agrees_with_held_out_labels(spark, nothing):
     right = sum(r["kept"] == (r["quality"] == 1) for r in rows)
     assert right >= 0.95 * len(rows)
     assert quality.classify(nothing).count() == 0
+
+
+def test_stages_accept_columns_named_like_their_helpers(docs):
+    """The columns that a stage adds for itself never clash with those of the table."""
+    names = ["_id", "_hash", "_dropped", "_finish", "kept_id", "digest", "dropped_id", "served_id", "finish",
+             "keep_id", "kept", "epochs", "size", "prints", "path", "depth", "bits", "hash", "f", "e", "n", "pos"]
+    few = docs.where("doc_id < 90")
+    wide = few.select("*", *[F.lit("x").alias(n) for n in names if n not in few.columns])
+    for stage in (exact_dedup.keep_one_copy, near_duplicates.keep_one_of_each_group, mixing.mix):
+        out = stage(wide)
+        assert out.columns == wide.columns
+        assert out.count() == stage(few).count() > 0

@@ -1,6 +1,7 @@
 """Page text on a made-up page, and vector search against brute force."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,25 @@ def test_open_heads_and_wrappers_keep_the_text():
             assert html_text.main_text(page) == prose
 
 
+def test_marked_paragraphs_and_items_end_where_the_next_one_starts():
+    prose = "it was the best of the days and he had a cup of tea with the others in the garden"
+    for mark in ('class="advert"', 'class="newsletter"', "hidden"):
+        page = f"<article><p>{prose}<p {mark}>Buy this now<p>{prose}</p></article>"
+        assert html_text.main_text(page) == f"{prose} {prose}"
+    page = f'<article><p>{prose}</p><ul><li class="share">Share<li>Real item</ul>' \
+           f'<table><tr><td class="ad">Buy<td>Cell<tr><td>Next</table></article>'
+    assert html_text.main_text(page) == f"{prose} Real item Cell Next"
+
+
+def test_deeply_nested_pages_take_little_time():
+    prose = "it was the best of the days and he had a cup of tea with the others in the garden"
+    for start, end in (("<form>", ""), ("<div class='menu'>x", "</div>"), ("<div class='social-x'>", "</b></i>"),
+                       ("<ul><li>", "</p>"), ("<p>", "</form>")):
+        before = time.process_time()
+        html_text.main_text(start * 20_000 + f"<p>{prose}</p>" + end * 20_000)
+        assert time.process_time() - before < 3
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PAGE", 8)
     monkeypatch.setattr(vector_search, "NODE_PAGES", 2)
