@@ -71,6 +71,8 @@ def word_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_inputs(words: list[str], evidence: np.ndarray) -> np.ndarray:
     """What the network sees of each word."""
+    if len(words) > 10_000:
+        return np.concatenate([word_inputs(words[i:i + 10_000], evidence) for i in range(0, len(words), 10_000)])
     if not words:
         return np.zeros((0, INPUTS), np.float32)
     slots, starts = word_slots(words)
@@ -280,11 +282,9 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
         return None
     words = _Words()
     ids = [np.fromiter(map(words.__getitem__, w), np.int64) for w, _ in said]
-    slots, starts = word_slots(words.new)
-    ends = np.append(starts[1:], slots.shape[1])
     counts = np.zeros((FOLDS, 2, SLOTS), np.float32)
-    for i, found in enumerate(ids):
-        held = np.unique(np.concatenate([slots[:, starts[w]:ends[w]].ravel() for w in np.unique(found)]))
+    for i, (said_words, _) in enumerate(said):
+        held = np.unique(word_slots(sorted(set(said_words)))[0])
         counts[i % FOLDS, int(marks[i]), held[held >= 0]] += 1
     total, share = counts.sum(axis=0), float(marks.mean())
     inputs = np.concatenate([word_inputs(words.new, evidence_of(total[1] - c[1], total[0] - c[0], share))
