@@ -75,19 +75,34 @@ def _ord(name: str):
                     F.col(f"{name}.change_id"))
 
 
-def resolve_folds(folded: DataFrame) -> DataFrame:
-    """Booking rows from merged folds; deleted bookings drop out."""
-    anchor = _ord("anchor")
-    present = folded.where(F.col("anchor").isNotNull() & (F.col("anchor.op") != "delete"))
-    cols = [F.col("booking_id")]
+def is_present():
+    """Whether the booking of a merged fold exists."""
+    return F.col("anchor").isNotNull() & (F.col("anchor.op") != "delete")
+
+
+def folded_fields() -> list:
+    """The fields of a merged fold's booking, as they stand after all its changes."""
+    anchor, cols = _ord("anchor"), []
     for f in FIELDS:
         newer = F.col(f"upd_{f}").isNotNull() & (_ord(f"upd_{f}") > anchor)
         cols.append(F.when(newer, F.col(f"upd_{f}.{f}")).otherwise(F.col(f"anchor.{f}"))
                     .alias(f))
-    newer_update = F.col("last_update").isNotNull() & (_ord("last_update") > anchor)
-    cols.append(F.when(newer_update, F.col("last_update.change_id"))
-                .otherwise(F.col("anchor.last_change_id")).alias("last_change_id"))
-    return present.select(*cols)
+    return cols
+
+
+def setting_change(field: str):
+    """The change that last set ``field`` in a merged fold; null for the stored row."""
+    newer = F.col(f"upd_{field}").isNotNull() & (_ord(f"upd_{field}") > _ord("anchor"))
+    return F.when(newer, F.col(f"upd_{field}.change_id")).otherwise(F.col("anchor.change_id"))
+
+
+def resolve_folds(folded: DataFrame) -> DataFrame:
+    """Booking rows from merged folds; deleted bookings drop out."""
+    newer_update = F.col("last_update").isNotNull() & (_ord("last_update") > _ord("anchor"))
+    return folded.where(is_present()).select(
+        "booking_id", *folded_fields(),
+        F.when(newer_update, F.col("last_update.change_id"))
+        .otherwise(F.col("anchor.last_change_id")).alias("last_change_id"))
 
 
 def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:

@@ -63,12 +63,14 @@ def check_new_ids(dimension: DataFrame, customers: DataFrame) -> None:
         raise ValueError(f"customer id collision for new accounts: {ids}")
 
 
-def new_accounts(dimension: DataFrame, created_at=None) -> DataFrame:
-    """Customer-table rows for the dimension's new people."""
+def new_accounts(dimension: DataFrame, staged: DataFrame, created_at=None) -> DataFrame:
+    """Customer-table rows for the dimension's new people, each with the latest phone
+    that their ``staged`` sheet rows give."""
     created = created_at if created_at is not None else F.localtimestamp()
-    return (dimension.where("is_new")
-            .select("customer_id", F.col("name").alias("full_name"), "email",
-                    F.lit(None).cast("string").alias("phone"),
+    phones = (staged.where(F.col("phone").isNotNull()).groupBy(normalise_email("email").alias("email"))
+              .agg(F.max(F.struct("source_file", "source_row", "phone"))["phone"].alias("phone")))
+    return (dimension.where("is_new").join(phones, "email", "left")
+            .select("customer_id", F.col("name").alias("full_name"), "email", "phone",
                     F.lit(None).cast("string").alias("package_id"),
                     F.lit(None).cast("boolean").alias("marketing_opt_in"),
                     F.lit(created).cast("timestamp_ntz").alias("created_at")))
@@ -115,6 +117,30 @@ def link_customer_identities(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
 
 
+def merge_accounts(customers: DataFrame, people: DataFrame) -> DataFrame:
+    """One record per person of ``people`` (customer_id, person_id).
+
+    Each field is taken on its own from the oldest account that has it.  A person
+    may be written to only if an account agrees and none refuses.
+    """
+    def oldest(name: str):
+        held = F.when(F.col(name).isNotNull(), F.struct("customer_id", name))
+        return F.min(held)[name].alias(name)
+
+    return (customers.join(people.select("customer_id", "person_id"), "customer_id")
+            .groupBy("person_id")
+            .agg(*[oldest(c) for c in ("full_name", "email", "phone", "package_id")],
+                 F.bool_and("marketing_opt_in").alias("marketing_opt_in"),
+                 F.min("created_at").alias("created_at"), F.count("*").alias("n_accounts")))
+
+
+def move_bookings(bookings: DataFrame, people: DataFrame) -> DataFrame:
+    """The bookings with each customer replaced by their person; unknown ones stay."""
+    return (bookings.join(people.select("customer_id", "person_id"), "customer_id", "left")
+            .withColumn("customer_id", F.coalesce("person_id", "customer_id"))
+            .select(*bookings.columns))
+
+
 def customer_current_package(customers: DataFrame, bookings: DataFrame,
                              as_of) -> DataFrame:
     """Each customer's package from their latest packaged booking before ``as_of``.

@@ -3,6 +3,8 @@ running totals that do not funnel a hot key or a global order into one task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,39 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+#: Catalogue entries that are sent to every task at most, in one row.
+CATALOGUE_ROWS = 10_000
+
+
+def best_items(rows: DataFrame, items: DataFrame, entries: Callable[[Column], Column], k,
+               key: str = "customer_id", slice_rows: int = CATALOGUE_ROWS) -> DataFrame:
+    """The first ``k`` catalogue entries of each row: ``key``, ``pos`` (from 0) and ``entry``.
+
+    ``entries`` turns the array of catalogue rows into the row's candidates, as
+    structs in which smaller ones come first; ``k`` may be a column.  Candidates are
+    ranked inside the row, so none is shuffled.  The catalogue is sent to all tasks
+    only up to ``slice_rows`` entries.  A larger one is cut into slices that are joined
+    with the rows, and the best of each slice are ranked once more.
+    """
+    n = items.count()
+    slices = max(1, -(-n // slice_rows))
+    cut = items.groupBy(F.pmod(F.xxhash64(*items.columns[:1]), F.lit(slices)).alias("_slice")).agg(
+        F.collect_list(F.struct(*items.columns)).alias("_items"))
+    wanted = (k if isinstance(k, Column) else F.lit(k)).cast("int")
+    if slices == 1:
+        attached = rows.crossJoin(F.broadcast(cut))
+    else:
+        attached = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).join(
+            cut.withColumn("_slice", F.col("_slice").cast("int")), "_slice")
+    best = attached.withColumn("_k", wanted).select(
+        key, "_k", F.posexplode(F.slice(F.array_sort(entries(F.col("_items"))), F.lit(1), F.col("_k")))
+        .alias("pos", "entry"))
+    if slices > 1:
+        best = best.withColumn("pos", F.row_number().over(
+            Window.partitionBy(key).orderBy("entry")) - 1).where(F.col("pos") < F.col("_k"))
+    return best.select(key, "pos", "entry")
+
+
 def literal_array(values, element_type: str | None = None) -> Column:
     """An array literal of plain values, optionally cast to ``element_type``."""
     arr = F.array(*[F.lit(v) for v in values]) if values else F.array()

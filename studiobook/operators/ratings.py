@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.functions.hashing import DEFAULT_SEED, seeded_hash
+from studiobook.operators.ordering import best_items
 from studiobook.sources.tables import distinct_bookings
 
 # Damping of the item and customer biases (pseudo-counts towards the mean).
@@ -48,16 +49,16 @@ def augment_negatives(train: DataFrame, packages: DataFrame, ratio: int = 4,
     the customer's training rows, those with the smallest h('neg', customer,
     package) first.  Only training rows are consulted.
     """
-    catalogue = (packages.select("package_id").where("package_id is not null").distinct()
-                 .agg(F.collect_list("package_id").alias("_catalogue")))
+    catalogue = packages.select("package_id").where("package_id is not null").distinct()
     own = train.groupBy("customer_id").agg(F.collect_set("package_id").alias("_own"),
                                            F.count("*").alias("_n"))
-    drawn = F.array_sort(F.transform(F.array_except("_catalogue", "_own"), lambda p: F.struct(
-        seeded_hash("neg", F.col("customer_id"), p, seed=seed).alias("h"), p.alias("package_id"))))
-    negatives = (own.crossJoin(F.broadcast(catalogue))
-                 .select("customer_id", F.explode(F.slice(
-                     drawn, F.lit(1), (F.col("_n") * ratio).cast("int"))).alias("p"))
-                 .select("customer_id", F.col("p.package_id").alias("package_id"),
+
+    def drawn(items):
+        return F.transform(F.array_except(items["package_id"], "_own"), lambda p: F.struct(
+            seeded_hash("neg", F.col("customer_id"), p, seed=seed).alias("h"), p.alias("package_id")))
+
+    negatives = (best_items(own, catalogue, drawn, F.col("_n") * ratio)
+                 .select("customer_id", F.col("entry.package_id").alias("package_id"),
                          F.lit(0.0).alias("rating"), F.lit(True).alias("is_negative")))
     positives = train.select("customer_id", "package_id", "rating",
                              F.lit(False).alias("is_negative"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.functions import session_date
+from studiobook.operators.metrics import roc_auc_by
 from studiobook.operators.ratings import hash_split
 from studiobook.schemas import MONEY_SUM
 from studiobook.sources.tables import distinct_bookings
@@ -57,7 +58,12 @@ def renewal_features(bookings: DataFrame, lines: DataFrame, cutoff,
         end = F.date_add(cut, horizon_days)
         aggs.append(F.max(F.when((F.col("_d") >= cut) & (F.col("_d") < end), 1)
                           .otherwise(0)).alias("label"))
-    per = b.groupBy("customer_id").agg(*aggs).where(F.col("n_bookings") > 0)
+    return _finished(b.groupBy("customer_id").agg(*aggs), cut, horizon_days is not None)
+
+
+def _finished(per: DataFrame, cut, labelled: bool) -> DataFrame:
+    """Feature rows from the sums of each customer with a booking before ``cut``."""
+    per = per.where(F.col("n_bookings") > 0)
     n = F.col("n_bookings")
     gap = F.when(n > 1, F.datediff("_last", "_first") / (n - 1))
     cols = [F.col("customer_id"), cut.alias("cutoff"), n,
@@ -70,11 +76,43 @@ def renewal_features(bookings: DataFrame, lines: DataFrame, cutoff,
             F.when(n > 1, 0).otherwise(1).cast("int").alias("gap_missing"),
             F.col("n_packages"),
             (F.col("_with_addon") / n).cast("double").alias("addon_share")]
-    if horizon_days is not None:
+    if labelled:
         cols.append(F.col("label").cast("int").alias("label"))
     return per.select(*cols)
 
 
+def monthly_renewal_features(bookings: DataFrame, lines: DataFrame, cutoffs: list,
+                             horizon_days: int = 180) -> DataFrame:
+    """Features and labels for many ``cutoffs``, all month starts, from one pass over bookings.
+
+    Bookings are first summed per customer, package and month; only these sums are
+    repeated for every cutoff that they count for.
+    """
+    with_addons = lines.select("booking_id").distinct().withColumn("_has_addon", F.lit(True))
+    day = F.col("_d")
+    months = (distinct_bookings(bookings.select("booking_id", "customer_id", "package_id",
+                                                "session_at", "total"))
+              .join(with_addons, "booking_id", "left").withColumn("_d", session_date("session_at"))
+              .groupBy("customer_id", "package_id", F.trunc(day, "month").alias("_month"))
+              .agg(F.count("*").alias("n"), F.sum("total").alias("spend"), F.count("total").alias("priced"),
+                   F.max(day).alias("last"), F.min(day).alias("first"),
+                   F.count_if(F.coalesce("_has_addon", F.lit(False))).alias("with_addon")))
+    cut = F.col("cutoff")
+    end = F.date_add(cut, horizon_days)
+    pre = F.col("_month") < cut
+    per = (months.withColumn("cutoff", F.explode(F.array(*[F.lit(c).cast("date") for c in cutoffs])))
+           .where(F.col("first") < end).groupBy("customer_id", "cutoff")
+           .agg(F.coalesce(F.sum(F.when(pre, F.col("n"))), F.lit(0)).alias("n_bookings"),
+                F.sum(F.when(pre, F.col("spend"))).alias("_spend"),
+                F.sum(F.when(pre, F.col("priced"))).alias("_priced"),
+                F.max(F.when(pre, F.col("last"))).alias("_last"),
+                F.min(F.when(pre, F.col("first"))).alias("_first"),
+                F.count_distinct(F.when(pre, F.col("package_id"))).alias("n_packages"),
+                F.sum(F.when(pre, F.col("with_addon"))).alias("_with_addon"),
+                F.max(F.when(pre, 0).otherwise(1)).alias("label")))
+    return _finished(per, cut, True)
+
+
 def prepare_renewal(bookings: DataFrame, lines: DataFrame, cutoff,
                     horizon_days: int = 180) -> DataFrame:
     """Features joined to labels; fails when the data ends before the horizon."""
@@ -147,11 +185,24 @@ def predict_renewal(model: PipelineModel, features: DataFrame,
                          (prob >= threshold).alias("renews"))
 
 
-def store_renewal_model(spark, model: PipelineModel, root: str) -> str:
-    """Save the fitted pipeline as a new version below ``root``, with its feature list."""
+def monitor_renewal(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """How well a model tells who renews, per cutoff and split of its ``features``."""
+    scored = (with_split(model.transform(features))
+              .select("cutoff", "split", "label", vector_to_array("probability")[1].alias("score"))
+              .checkpoint())
+    sums = scored.groupBy("cutoff", "split").agg(
+        F.count("*").alias("n_customers"), F.count_if(F.col("label") == 1).alias("n_renewed"),
+        F.avg("score").alias("mean_probability"))
+    auc = roc_auc_by(scored, ["cutoff", "split"]).select("cutoff", "split", "auc")
+    return sums.join(auc, ["cutoff", "split"]).select(
+        "cutoff", "split", "n_customers", "n_renewed", "mean_probability", "auc")
+
+
+def store_renewal_model(spark, model: PipelineModel, root: str, cutoff: str = "") -> str:
+    """Save the fitted pipeline as a new version below ``root``, with its features and cutoff."""
     version = new_version(root)
     model.write().save(f"{version}/model")
-    commit_version(spark, version, features=",".join(FEATURES))
+    commit_version(spark, version, features=",".join(FEATURES), cutoff=cutoff)
     return version
 
 
@@ -161,3 +212,9 @@ def latest_renewal_model(spark, root: str) -> PipelineModel:
     if version is None:
         raise FileNotFoundError(f"no complete renewal model below {root}")
     return PipelineModel.load(f"{version}/model")
+
+
+def model_cutoff(spark, root: str) -> str | None:
+    """The cutoff that the newest renewal model below ``root`` was fitted with."""
+    row = spark.read.parquet(f"{latest_version(spark, root)}/manifest").first()
+    return row["cutoff"] or None

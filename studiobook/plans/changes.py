@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from studiobook.functions import month_start
 from studiobook.operators import changes as change_ops
-from studiobook.operators import popularity
+from studiobook.operators import history, popularity
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir
 from studiobook.sources.sinks import write_snapshot, write_table
 from studiobook.sources.tables import distinct_bookings
 
 # Reference SQL (DuckDB): the feed applied per booking with window functions.
-_APPLY_CHANGES_SQL = """
+APPLY_CHANGES_TEMPLATE = """
 WITH s AS (SELECT DISTINCT booking_id, customer_id, package_id, session_at, status, total
-           FROM bookings),
+           FROM {stored}),
 c AS (SELECT DISTINCT * FROM booking_changes WHERE {change_filter}),
 e AS (SELECT booking_id, 0 AS phase, CAST(NULL AS TIMESTAMP) AS changed_at,
              CAST(NULL AS BIGINT) AS change_id, 'stored' AS op, customer_id, package_id,
@@ -46,10 +46,10 @@ SELECT a.booking_id, coalesce(f.cu, a.customer_id) AS customer_id,
 FROM a LEFT JOIN f USING (booking_id)
 """
 
-APPLY_BOOKING_CHANGES_SQL = _APPLY_CHANGES_SQL.format(change_filter="TRUE")
+APPLY_BOOKING_CHANGES_SQL = APPLY_CHANGES_TEMPLATE.format(stored="bookings", change_filter="TRUE")
 
-BOOKINGS_AS_OF_SQL = _APPLY_CHANGES_SQL.format(
-    change_filter="changed_at < TIMESTAMP '2025-07-01 00:00:00'")
+BOOKINGS_AS_OF_SQL = APPLY_CHANGES_TEMPLATE.format(
+    stored="bookings", change_filter="changed_at < TIMESTAMP '2025-07-01 00:00:00'")
 
 REFRESH_POPULARITY_INCREMENTAL_SQL = f"""
 WITH snap AS ({APPLY_BOOKING_CHANGES_SQL}),
@@ -62,6 +62,34 @@ SELECT month, package_id, n_bookings, revenue,
 FROM agg
 """
 
+BUILD_BOOKING_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT booking_id, CAST(NULL AS TIMESTAMP) AS since, CAST(NULL AS BIGINT) AS change_id,
+             'stored' AS op, customer_id, package_id, session_at, status, total FROM bookings
+      UNION ALL
+      SELECT DISTINCT booking_id, changed_at, change_id, op, customer_id, package_id, session_at,
+             status, total FROM booking_changes),
+l AS (SELECT *, count(*) FILTER (WHERE op <> 'update') OVER (PARTITION BY booking_id
+             ORDER BY since NULLS FIRST, change_id NULLS FIRST) AS life FROM e),
+r AS (SELECT booking_id, since, change_id,
+             life > 0 AND first_value(op) OVER w <> 'delete' AS here,
+             last_value(customer_id IGNORE NULLS) OVER w AS customer_id,
+             last_value(package_id IGNORE NULLS) OVER w AS package_id,
+             last_value(session_at IGNORE NULLS) OVER w AS session_at,
+             last_value(status IGNORE NULLS) OVER w AS status,
+             last_value(total IGNORE NULLS) OVER w AS total
+      FROM l WINDOW w AS (PARTITION BY booking_id, life ORDER BY since NULLS FIRST, change_id NULLS FIRST
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+s AS (SELECT *, CASE WHEN here THEN {'c': customer_id, 'p': package_id, 's': session_at, 't': status,
+                                     'm': total} END AS state
+      FROM r QUALIFY row_number() OVER (PARTITION BY booking_id, since ORDER BY change_id DESC) = 1),
+d AS (SELECT * FROM s QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY booking_id
+                                                                    ORDER BY since NULLS FIRST)),
+v AS (SELECT *, lead(since) OVER (PARTITION BY booking_id ORDER BY since NULLS FIRST) AS valid_to FROM d)
+SELECT booking_id, CAST(row_number() OVER (PARTITION BY booking_id ORDER BY since NULLS FIRST) AS INTEGER)
+         AS version, since AS valid_from, valid_to, customer_id, package_id, session_at, status, total
+FROM v WHERE here
+"""
+
 AS_OF = "2025-07-01 00:00:00"
 
 
@@ -79,6 +107,13 @@ def bookings_as_of(spark: SparkSession, root: str, instant: str = AS_OF) -> Data
     return change_ops.bookings_as_of(t.bookings, t.booking_changes, instant)
 
 
+def build_booking_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every version that each booking ever had, with the time span in which it held."""
+    t = Tables(spark, root)
+    folder = out or new_work_dir(spark, "booking-history")
+    return write_snapshot(history.booking_history(t.bookings, t.booking_changes), f"{folder}/history")
+
+
 def touched_months(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
     """Months holding a changed booking's old or new session.
 

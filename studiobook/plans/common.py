@@ -8,11 +8,15 @@ from studiobook.sources.tables import read_table
 
 
 class Tables:
-    """Lazy access to the studio's tables stored under one folder."""
+    """Lazy access to the studio's tables stored under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``given`` tables, such as merged customers, take the place of stored ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -18,9 +18,9 @@ from studiobook.functions import session_date
 from studiobook.operators import customers as cust_ops
 from studiobook.operators import reports, sheet
 from studiobook.plans.common import Tables
-from studiobook.schemas import CUSTOMERS, LOADED_BOOKINGS
+from studiobook.schemas import CUSTOMERS, LOADED_BOOKINGS, TYPED_SHEET_ROWS
 from studiobook.session import new_work_dir
-from studiobook.sources.sinks import write_snapshot, write_table
+from studiobook.sources.sinks import write_snapshot
 from studiobook.sources.tables import conform, distinct_bookings
 from studiobook.sources.versions import commit_version, latest_version, new_version
 
@@ -126,6 +126,16 @@ SELECT n.email,
 FROM n LEFT JOIN a USING (email)
 """
 
+UPDATE_CUSTOMER_TABLE_SQL = f"""
+WITH d AS ({DEDUPE_SHEET_ROWS_SQL}), dim AS ({BUILD_CUSTOMER_DIMENSION_SQL}),
+p AS (SELECT lower(trim(email, ' ')) AS email, arg_max(phone, (source_file, source_row)) AS phone
+      FROM d WHERE phone IS NOT NULL GROUP BY ALL)
+SELECT customer_id, full_name, email, phone, package_id, marketing_opt_in FROM customers
+UNION ALL
+SELECT dim.customer_id, dim.name, dim.email, p.phone, NULL, NULL
+FROM dim LEFT JOIN p USING (email) WHERE dim.is_new
+"""
+
 RESOLVE_SHEET_KEYS_SQL = f"""
 WITH d AS ({DEDUPE_SHEET_ROWS_SQL}),
 dim AS ({BUILD_CUSTOMER_DIMENSION_SQL}),
@@ -165,6 +175,18 @@ SELECT booking_id, customer_id, package_id, d, total, status, 'table'
 FROM b WHERE booking_id NOT IN (SELECT booking_id FROM s)
 """
 
+RECOVER_REJECTED_ROWS_SQL = f"""
+WITH t AS ({COERCE_SHEET_TYPES_SQL}), b AS ({ETL_LOAD_BOOKINGS_SQL}), c AS ({UPDATE_CUSTOMER_TABLE_SQL}),
+r AS (SELECT DISTINCT * FROM t WHERE {_REASONS_SQL} = ['missing_ref']),
+m AS (SELECT r.source_file, r.source_row, count(DISTINCT b.booking_id) AS n, min(b.booking_id) AS id
+      FROM r LEFT JOIN c ON lower(trim(c.email, ' ')) = lower(trim(r.email, ' '))
+      LEFT JOIN b ON b.customer_id = c.customer_id AND b.booking_date = r.booking_date GROUP BY ALL)
+SELECT source_file, source_row, n AS n_candidates,
+       CASE n WHEN 0 THEN 'new' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS outcome,
+       CASE WHEN n = 1 THEN id END AS booking_id
+FROM m
+"""
+
 BRANCH_MONTHLY_REVENUE_SQL = f"""
 WITH d AS ({DEDUPE_SHEET_ROWS_SQL})
 SELECT nullif(regexp_extract(source_file, '^exports/([^/]+)/', 1), '') AS branch,
@@ -229,50 +251,63 @@ def explode_sheet_addons(spark: SparkSession, root: str,
     return write_snapshot(bridge, f"{folder}/bridge")
 
 
-def account_table(customers: DataFrame, accounts: str) -> str:
-    """Path of the customer table stored below ``accounts``.
-
-    The first call starts the table from ``customers``; later ones find it there,
-    with every account added since.
-    """
-    spark = customers.sparkSession
-    version = latest_version(spark, accounts)
+def stored_customers(customers: DataFrame, accounts: str | None) -> DataFrame:
+    """The newest customer table below ``accounts``; ``customers`` before there is one."""
+    version = latest_version(customers.sparkSession, accounts) if accounts else None
     if version is None:
-        version = new_version(accounts)
-        write_table(conform(customers, CUSTOMERS), f"{version}/customers")
-        commit_version(spark, version)
-    return f"{version}/customers"
+        return conform(customers, CUSTOMERS)
+    return customers.sparkSession.read.schema(CUSTOMERS).parquet(f"{version}/customers")
 
 
 def match_accounts(staged: DataFrame, customers: DataFrame, folder: str,
-                   accounts: str) -> tuple[DataFrame, DataFrame]:
-    """Store the customer dimension and append its new people to the customer table.
+                   accounts: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the customer dimension, and the customer table with its new people.
 
-    Returns both.  People added by an earlier run are accounts like any other, so
-    the same rows add nobody again.
+    Returns both.  The table is a new snapshot, never written over the one it was
+    read from: a new version below ``accounts``, or part of ``folder`` without it.
+    People added by an earlier run are accounts like any other, so the same rows
+    add nobody again.
     """
     spark = staged.sparkSession
-    path = account_table(customers, accounts)
-    known = spark.read.schema(CUSTOMERS).parquet(path)
+    known = stored_customers(customers, accounts)
     dimension = write_snapshot(cust_ops.build_customer_dimension(staged, known),
                                f"{folder}/dimension")
     cust_ops.check_new_ids(dimension, known)
-    write_table(conform(cust_ops.new_accounts(dimension), CUSTOMERS), path, "append")
-    return dimension, spark.read.schema(CUSTOMERS).parquet(path)
+    version = new_version(accounts) if accounts else folder
+    table = write_snapshot(known.unionByName(
+        conform(cust_ops.new_accounts(dimension, staged), CUSTOMERS)), f"{version}/customers")
+    if accounts:
+        commit_version(spark, version)
+    return dimension, table
 
 
 def build_customer_dimension(spark: SparkSession, root: str, out: str | None = None,
                              accounts: str | None = None) -> DataFrame:
-    """Sheet people matched to accounts by email; new people appended as accounts.
+    """Sheet people matched to accounts by email; new people become accounts.
 
-    ``accounts`` is the folder of the stored customer table, see :func:`account_table`.
+    ``accounts`` is the folder of the stored customer table, see :func:`match_accounts`.
     """
     folder = out or new_work_dir(spark, "customer-dimension")
     dimension, _ = match_accounts(dedupe_sheet_rows(spark, root), Tables(spark, root).customers,
-                                  folder, accounts or f"{folder}/accounts")
+                                  folder, accounts)
     return dimension
 
 
+def update_customer_table(spark: SparkSession, root: str, out: str | None = None,
+                          accounts: str | None = None) -> DataFrame:
+    """The stored customer table with the people of the folder's sheets added.
+
+    Later jobs and sessions read old and new accounts from the newest version below
+    ``accounts``; loading the same sheets again adds nobody.
+    """
+    folder = out or new_work_dir(spark, "customer-load")
+    staged = write_snapshot(dedupe_sheet_rows(spark, root), f"{folder}/staged")
+    _, table = match_accounts(staged, Tables(spark, root).customers, folder,
+                              accounts or f"{folder}/accounts")
+    return table.select("customer_id", "full_name", "email", "phone", "package_id",
+                        "marketing_opt_in")
+
+
 def package_lookup(packages: DataFrame) -> DataFrame:
     """Normalised package name -> package_id; an active package wins a shared name."""
     return (packages.select(normalise_name("name").alias("_pname"), "package_id",
@@ -356,6 +391,7 @@ class LoadResult:
 
     folder: str
     staging: DataFrame
+    staged: DataFrame
     quarantine: DataFrame
     dimension: DataFrame
     customers: DataFrame
@@ -369,8 +405,7 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
                      out: str, accounts: str | None = None) -> LoadResult:
     """Load one batch of raw sheet rows onto the current tables; store the results.
 
-    New people join the customer table stored below ``accounts``, which the first
-    load starts from ``customers``.
+    New people join ``customers``, or the newer table stored below ``accounts``.
 
     ``bookings`` may be the raw booking table or the result of an earlier
     load; loading the same rows again gives the same booking table.
@@ -379,8 +414,7 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
     valid, rejected = sheet.split_valid(typed)
     quarantine = write_snapshot(rejected, f"{out}/quarantine")
     staged = write_snapshot(sheet.dedupe_latest(valid), f"{out}/staged")
-    dimension, all_customers = match_accounts(staged, customers, out,
-                                              accounts or f"{out}/accounts")
+    dimension, all_customers = match_accounts(staged, customers, out, accounts)
     resolved = resolve_keys(staged, dimension, packages)
     bridge, unmatched = sheet.explode_addons(staged, addons)
     write_snapshot(unmatched, f"{out}/unmatched_addons")
@@ -396,7 +430,7 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
     counts = write_snapshot(sheet.batch_counts(typed, staged), f"{out}/batch_counts")
     new_bookings = write_snapshot(upsert_bookings(as_loaded_bookings(bookings), resolved),
                                   f"{out}/bookings")
-    return LoadResult(out, typed, quarantine, dimension, all_customers, lines, counts,
+    return LoadResult(out, typed, staged, quarantine, dimension, all_customers, lines, counts,
                       new_bookings)
 
 
@@ -410,6 +444,47 @@ def etl_load_bookings(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 
+def recover_rows(typed: DataFrame, bookings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows rejected only for a missing reference, with the bookings they may restate.
+
+    A candidate has the row's date and a customer with the row's email.  Rows are
+    matched by one join on date and email, so that no row meets all bookings.
+    """
+    lost = (typed.where(F.col("reasons") == F.array(F.lit("missing_ref"))).drop("valid", "reasons")
+            .distinct().withColumn("same_email", normalise_email("email")))
+    emails = customers.select("customer_id", normalise_email("email").alias("same_email"))
+    dated = (bookings.where(F.col("booking_date").isNotNull()).select(
+        F.col("booking_id").alias("candidate"), "customer_id", "booking_date")
+             .join(emails.where(F.col("same_email").isNotNull()), "customer_id"))
+    found = dated.groupBy("same_email", "booking_date").agg(
+        F.count_distinct("candidate").alias("n_candidates"), F.min("candidate").alias("candidate"))
+    n = F.coalesce("n_candidates", F.lit(0))
+    return (lost.join(found, ["same_email", "booking_date"], "left")
+            .withColumn("n_candidates", n.cast("bigint"))
+            .withColumn("outcome", F.when(n == 0, "new").when(n == 1, "matched").otherwise("ambiguous"))
+            .withColumn("booking_id", F.when(n == 1, F.col("candidate")))
+            .drop("candidate", "same_email"))
+
+
+def recover_rejected_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Find the bookings of sheet rows that came without a reference.
+
+    Loads the sheets first.  Matched rows are stored with the booking as their
+    reference, ready to load; the others stay in a quarantine with their outcome.
+    """
+    t = Tables(spark, root)
+    folder = out or new_work_dir(spark, "row-recovery")
+    load = load_sheet_batch(t.sheet_rows, t.bookings, t.customers, t.packages, t.addons,
+                            t.booking_addon_lines, f"{folder}/load")
+    rows = write_snapshot(recover_rows(load.quarantine, load.bookings, load.customers),
+                          f"{folder}/outcomes")
+    matched = F.col("outcome") == "matched"
+    write_snapshot(conform(rows.where(matched).withColumn("booking_ref", F.col("booking_id")),
+                           TYPED_SHEET_ROWS), f"{folder}/recovered")
+    write_snapshot(rows.where(~matched), f"{folder}/quarantine")
+    return rows.select("source_file", "source_row", "n_candidates", "outcome", "booking_id")
+
+
 def branch_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Staged sheet bookings and revenue per branch and month, the branch from the export path."""
     return reports.branch_monthly_revenue(dedupe_sheet_rows(spark, root))

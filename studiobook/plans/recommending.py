@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studiobook.operators import details, metrics, popularity, ratings
+from studiobook.operators import affinity, details, metrics, popularity, ratings
 from studiobook.operators import recommender as rec
+from studiobook.operators.ordering import best_items
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir
 from studiobook.sources.sinks import export_csv, write_snapshot
@@ -206,6 +207,27 @@ def build_rating_data(spark: SparkSession, root: str, out: str | None = None) ->
     return stored
 
 
+SIMILAR_PACKAGES_SQL = f"""
+WITH r AS (SELECT * FROM ({BUILD_RATING_DATA_SQL}) WHERE package_id IN (SELECT package_id FROM packages)),
+z AS (SELECT package_id, sum(rating * rating) AS size FROM r GROUP BY ALL),
+p AS (SELECT a.package_id, b.package_id AS similar_id, sum(a.rating * b.rating) AS common, count(*) AS n_common
+      FROM r a JOIN r b ON a.customer_id = b.customer_id AND a.package_id <> b.package_id GROUP BY ALL),
+s AS (SELECT p.package_id, p.similar_id, round(common / sqrt(x.size * y.size), 9) AS similarity, n_common
+      FROM p JOIN z x ON x.package_id = p.package_id JOIN z y ON y.package_id = p.similar_id)
+SELECT package_id, CAST(row_number() OVER (PARTITION BY package_id ORDER BY similarity DESC, similar_id)
+                        AS INTEGER) AS rank, similar_id, similarity, n_common
+FROM s QUALIFY rank <= 10
+"""
+
+
+def similar_packages(spark: SparkSession, root: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
+    """Store, for each package, the ``k`` others most alike in who books them."""
+    t = Tables(spark, root)
+    listed = ratings.build_ratings(t.bookings).join(t.packages.select("package_id"), "package_id", "left_semi")
+    folder = out or new_work_dir(spark, "similar-packages")
+    return write_snapshot(affinity.similar_packages(listed, k), f"{folder}/similar_packages")
+
+
 def split_rating_train_test(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the train and test ratings, each also as CSV; return both with ``split``."""
     d = rating_data(Tables(spark, root))
@@ -247,20 +269,20 @@ def rating_metrics_baseline(spark: SparkSession, root: str) -> DataFrame:
 def popularity_recs(train: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-``k`` lists from training popularity, skipping each customer's training packages.
 
-    The popularity ranking is one row with an entry per package; it is attached
-    to each customer and filtered in place.
+    The packages with their counts are filtered and ranked inside each customer's row.
     """
-    ranked = (train.groupBy("package_id").agg((-F.count("*")).alias("n"))
-              .agg(F.sort_array(F.collect_list(F.struct("n", "package_id"))).alias("_ranked")))
+    counts = train.groupBy("package_id").agg((-F.count("*")).alias("n"))
     own = train.groupBy("customer_id").agg(F.collect_set("package_id").alias("_own"))
-    c = (customers.select("customer_id").distinct().join(own, "customer_id", "left")
-         .crossJoin(F.broadcast(ranked)))
+    rows = customers.select("customer_id").distinct().join(own, "customer_id", "left")
     mine = F.coalesce("_own", F.array().cast("array<string>"))
-    listed = F.slice(F.filter(F.col("_ranked.package_id"),
-                              lambda p: ~F.array_contains(mine, p)), 1, k)
-    return (c.select("customer_id", F.posexplode(listed).alias("pos", "package_id"))
+
+    def ranked(items):
+        return F.transform(F.filter(items, lambda p: ~F.array_contains(mine, p["package_id"])),
+                           lambda p: F.struct(p["n"].alias("n"), p["package_id"].alias("package_id")))
+
+    return (best_items(rows, counts, ranked, k)
             .select("customer_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                    "package_id"))
+                    F.col("entry.package_id").alias("package_id")))
 
 
 def ranking_metrics_popular(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -287,7 +309,7 @@ def recommend_popular(spark: SparkSession, root: str, month: str = RECOMMEND_MON
                                  month, k)
 
 
-def _addon_tables(t: Tables):
+def addon_tables(t: Tables):
     d = details.booking_addon_details(t.booking_addon_lines, t.bookings, t.addons)
     pkg = popularity.month_package_popularity(t.bookings)
     return pkg, popularity.month_package_addon_cooccurrence(d, pkg), \
@@ -298,7 +320,7 @@ def recommend_addons(spark: SparkSession, root: str, month: str = RECOMMEND_MONT
                      k: int = 2) -> DataFrame:
     """Add-ons to suggest with each of the month's top three packages."""
     t = Tables(spark, root)
-    pkg, cooc, addon_pop = _addon_tables(t)
+    pkg, cooc, addon_pop = addon_tables(t)
     top = popularity.top_k_by_month(pkg.where(F.col("month") == F.lit(month).cast("date")),
                                     k=3)
     return rec.recommend_addons(top, cooc, addon_pop, month, k)
@@ -379,19 +401,22 @@ def recommend_batch(spark: SparkSession, root: str, month: str = RECOMMEND_MONTH
     known = d.train.select("customer_id").distinct()
     modelled = (rec.recommend_packages(model, d.train, t.packages, k)
                 .join(t.customers.select("customer_id"), "customer_id", "left_semi"))
-    pkg, cooc, addon_pop = _addon_tables(t)
+    pkg, cooc, addon_pop = addon_tables(t)
     fallback = rec.recommend_popular(t.customers, known, pkg, t.bookings, month, k)
-    lists = modelled.unionByName(fallback)
+    lists = with_addons(modelled.unionByName(fallback), cooc, addon_pop, month)
+    return write_snapshot(lists.select("customer_id", "rank", "package_id", "score", "source",
+                                       "addon_ids"), f"{folder}/recommendations")
+
+
+def with_addons(lists: DataFrame, cooc: DataFrame, addon_pop: DataFrame, month: str) -> DataFrame:
+    """``lists`` with the two add-ons to suggest with each package, as ``addon_ids``."""
     picks = lists.select("package_id").distinct()
     addons = (rec.recommend_addons(picks, cooc, addon_pop, month, 2)
               .groupBy("package_id")
               .agg(F.sort_array(F.collect_list(F.struct("rank", "addon_id")))["addon_id"]
                    .alias("addon_ids")))
-    out_df = (lists.join(addons, "package_id", "left")
-              .select("customer_id", "rank", "package_id", "score", "source",
-                      F.coalesce("addon_ids", F.array().cast("array<string>"))
-                      .alias("addon_ids")))
-    return write_snapshot(out_df, f"{folder}/recommendations")
+    return (lists.join(addons, "package_id", "left")
+            .withColumn("addon_ids", F.coalesce("addon_ids", F.array().cast("array<string>"))))
 
 
 def evaluate_recommender(spark: SparkSession, root: str, k: int = TOP_K,
@@ -424,6 +449,20 @@ def evaluate_recommender(spark: SparkSession, root: str, k: int = TOP_K,
     return stored
 
 
+def serve_stored_recommendations(spark: SparkSession, root: str, models: str, k: int = TOP_K,
+                                 out: str | None = None) -> DataFrame:
+    """Store ranked packages for every customer from the newest model below ``models``.
+
+    Nothing is trained: without a stored model the job fails.  Packages that a
+    customer has booked since the model was fitted are left out.
+    """
+    t = Tables(spark, root)
+    model = rec.latest_recommender(spark, models)
+    folder = out or new_work_dir(spark, "served-recommendations")
+    return write_snapshot(rec.serve_recommendations(model, t.customers, t.bookings, t.packages, k),
+                          f"{folder}/recommendations")
+
+
 GRID_RANKS = (5, 10, 20)
 GRID_REGS = (0.01, 0.1, 1.0)
 

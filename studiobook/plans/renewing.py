@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiobook.functions import session_date
 from studiobook.operators import metrics, renewal
 from studiobook.plans.common import Tables
-from studiobook.session import new_work_dir
+from studiobook.session import ensure_checkpoint_dir, new_work_dir
 from studiobook.sources.sinks import export_csv, write_snapshot
 
 CUTOFF = "2025-01-01"
@@ -113,12 +116,12 @@ def roc_auc_recency(spark: SparkSession, root: str) -> DataFrame:
     return metrics.roc_auc(test.withColumn("score", renewal.recency_score()))
 
 
-def fit_and_store(t: Tables, folder: str) -> tuple[PipelineModel, DataFrame]:
+def fit_and_store(t: Tables, folder: str, cutoff: str = CUTOFF) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training customers, store the pipeline as a new version below
     ``folder/models``, and return it with the test rows."""
-    rows = _with_split(t).checkpoint()
+    rows = renewal.with_split(prepared(t, cutoff)).checkpoint()
     model = renewal.fit_renewal(rows.where(F.col("split") == "train"))
-    renewal.store_renewal_model(t.spark, model, f"{folder}/models")
+    renewal.store_renewal_model(t.spark, model, f"{folder}/models", cutoff)
     return model, rows.where(F.col("split") == "test")
 
 
@@ -145,6 +148,64 @@ def evaluate_renewal_model(spark: SparkSession, root: str, out: str | None = Non
     return result
 
 
+def monitored_cutoffs(bookings: DataFrame, first: str, horizon_days: int) -> list[dt.date]:
+    """``first`` and every later month start whose horizon the sessions reach."""
+    last = bookings.agg(F.max(session_date("session_at")).alias("d")).first()["d"]
+    cutoffs, month = [], dt.date.fromisoformat(first)
+    while last is not None and month + dt.timedelta(days=horizon_days) <= last:
+        cutoffs.append(month)
+        month = (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return cutoffs
+
+
+def monitor_renewal_model(spark: SparkSession, root: str, models: str,
+                          out: str | None = None) -> DataFrame:
+    """Score the newest model below ``models`` at every later month start; store the report.
+
+    Nothing is fitted: without a stored model the job fails.
+    """
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    model = renewal.latest_renewal_model(spark, models)
+    cutoffs = monitored_cutoffs(t.bookings, CUTOFF, HORIZON_DAYS)
+    if not cutoffs:
+        raise ValueError(f"no sessions reach {HORIZON_DAYS} days beyond {CUTOFF}")
+    features = renewal.monthly_renewal_features(t.bookings, t.booking_addon_lines, cutoffs, HORIZON_DAYS)
+    folder = out or new_work_dir(spark, "renewal-monitoring")
+    return write_snapshot(renewal.monitor_renewal(model, features), f"{folder}/monitoring")
+
+
+def retrain_renewal_model(spark: SparkSession, root: str, models: str, cutoff: str = CUTOFF,
+                          compared_at: str = "2025-07-01", out: str | None = None) -> DataFrame:
+    """Fit a candidate at ``cutoff`` and compare it with the model in use below ``models``.
+
+    Both score the test customers at ``compared_at``, from whom neither has learned.
+    The candidate is stored apart; only if its AUC is greater does it become the
+    newest version below ``models``, which scoring reads.  The replaced model stays
+    in its own version folder, and a failed run leaves it in use.
+    """
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    folder = out or new_work_dir(spark, "renewal-retraining")
+    in_use, used_cutoff = renewal.latest_renewal_model(spark, models), renewal.model_cutoff(spark, models)
+    candidate, _ = fit_and_store(t, folder, cutoff)
+    rows = renewal.with_split(prepared(t, compared_at)).where(F.col("split") == "test").drop("split")
+    rows = write_snapshot(rows, f"{folder}/compared")
+    found = []
+    for name, model, fitted in (("in_use", in_use, used_cutoff), ("candidate", candidate, cutoff)):
+        scored = renewal.predict_renewal(model, rows).withColumnRenamed("probability", "score")
+        found.append((name, fitted, rows.count(), metrics.roc_auc(scored).first()["auc"]))
+    old, new = found[0][3], found[1][3]
+    better = old is not None and new is not None and new > old
+    report = write_snapshot(spark.createDataFrame(
+        [(*row, (row[0] == "candidate") == better) for row in found],
+        "model string, cutoff string, n_customers long, auc double, published boolean")
+        .withColumn("cutoff", F.col("cutoff").cast("date")), f"{folder}/comparison")
+    if better:
+        renewal.store_renewal_model(spark, candidate, models, cutoff)
+    return report
+
+
 def predict_renewal(spark: SparkSession, root: str, out: str | None = None,
                     models: str | None = None) -> DataFrame:
     """Renewal probability of every customer from all bookings before the scoring cutoff.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studiobook.operators import customers as cust_ops
-from studiobook.operators import details, popularity
+from studiobook.operators import affinity, details, popularity
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir, work_root
 from studiobook.sources.sinks import (
@@ -95,6 +95,33 @@ FROM customers c LEFT JOIN r ON r.customer_id = c.customer_id AND r.rn = 1
 """
 
 
+FREQUENT_ADDON_BUNDLES_SQL = """
+WITH RECURSIVE b AS (
+  SELECT DISTINCT booking_id, addon_id FROM booking_addon_lines
+  WHERE booking_id IN (SELECT booking_id FROM bookings) AND addon_id IN (SELECT addon_id FROM addons)),
+n AS (SELECT count(DISTINCT booking_id) AS n FROM b),
+s AS (SELECT booking_id, addon_id AS last, [addon_id] AS items FROM b
+      UNION ALL
+      SELECT s.booking_id, b.addon_id, list_append(s.items, b.addon_id)
+      FROM s JOIN b ON b.booking_id = s.booking_id AND b.addon_id > s.last),
+f AS (SELECT items, count(*) AS c FROM s GROUP BY ALL
+      HAVING count(*) * 5000 >= (SELECT n FROM n)),
+e AS (SELECT items, c, unnest(items) AS addon_id FROM f WHERE len(items) > 1)
+SELECT array_to_string(e.items, '+') AS bundle, CAST(len(e.items) AS INTEGER) AS n_addons,
+       e.c AS n_bookings, e.c / n.n AS support, e.c / n.n / product(one.c / n.n) AS lift
+FROM e JOIN f one ON one.items = [e.addon_id] CROSS JOIN n GROUP BY e.items, e.c, n.n
+"""
+
+
+def frequent_addon_bundles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every frequent set of add-ons bought together, also as one headed CSV file."""
+    folder = out or new_work_dir(spark, "addon-bundles")
+    stored = write_snapshot(affinity.frequent_bundles(booking_addon_details(spark, root)),
+                            f"{folder}/bundles")
+    export_csv(stored, f"{folder}/csv", single_file=True)
+    return stored
+
+
 def month_package_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Bookings, revenue and share of each package in each month."""
     return popularity.month_package_popularity(Tables(spark, root).bookings)
@@ -148,10 +175,17 @@ def build_popularity_artifacts(spark: SparkSession, root: str,
     """
     t = Tables(spark, root)
     version = new_version(out or f"{work_root(spark)}/studiobook/popularity-artifacts")
-    pkg = write_snapshot(popularity.month_package_popularity(t.bookings),
+    pkg = store_artifacts(t.bookings, t.booking_addon_lines, t.addons, version)
+    commit_version(spark, version, artifacts=",".join(ARTIFACTS))
+    return pkg
+
+
+def store_artifacts(bookings: DataFrame, lines: DataFrame, addons: DataFrame,
+                    version: str) -> DataFrame:
+    """Write the four artifacts below ``version``, also as CSV; return the package popularity."""
+    pkg = write_snapshot(popularity.month_package_popularity(bookings),
                          f"{version}/month_package_popularity")
-    d = write_snapshot(details.booking_addon_details(t.booking_addon_lines, t.bookings,
-                                                     t.addons),
+    d = write_snapshot(details.booking_addon_details(lines, bookings, addons),
                        f"{version}/booking_addon_details")
     stored = {
         "month_package_popularity": pkg,
@@ -161,12 +195,10 @@ def build_popularity_artifacts(spark: SparkSession, root: str,
             popularity.month_package_addon_cooccurrence(d, pkg),
             f"{version}/month_package_addon_cooccurrence"),
         "user_monthly_summary": write_snapshot(
-            popularity.user_monthly_summary(t.bookings, t.booking_addon_lines),
-            f"{version}/user_monthly_summary"),
+            popularity.user_monthly_summary(bookings, lines), f"{version}/user_monthly_summary"),
     }
     for name, df in stored.items():
         export_csv(df, f"{version}/csv/{name}")
-    commit_version(spark, version, artifacts=",".join(ARTIFACTS))
     return pkg
 
 

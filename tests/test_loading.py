@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studiobook.plans.common import Tables
-from studiobook.plans.loading import account_table, build_customer_dimension, load_sheet_batch
+from studiobook.plans.loading import build_customer_dimension, load_sheet_batch, stored_customers
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -37,10 +37,11 @@ def test_new_people_join_the_stored_customer_table_once(spark, small_root, tmp_p
     assert new > 0
     other = spark.newSession()
     customers = Tables(other, small_root).customers
-    stored = other.read.parquet(account_table(customers, accounts))
+    stored = stored_customers(customers, accounts)
     assert stored.count() == customers.count() + new
     again = build_customer_dimension(other, small_root, str(tmp_path / "two"), accounts)
     assert again.where("is_new").count() == 0
     assert again.drop("is_new").exceptAll(
         other.read.parquet(str(tmp_path / "one/dimension")).drop("is_new")).isEmpty()
-    assert other.read.parquet(account_table(customers, accounts)).count() == stored.count()
+    again = stored_customers(customers, accounts)
+    assert again.exceptAll(stored).isEmpty() and again.count() == stored.count()

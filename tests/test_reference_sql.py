@@ -8,7 +8,17 @@ import os
 
 import pytest
 
-from studiobook.plans import changes, loading, recommending, renewing, reporting, summaries
+from studiobook.plans import (
+    auditing,
+    changes,
+    loading,
+    nightly,
+    people,
+    recommending,
+    renewing,
+    reporting,
+    summaries,
+)
 from tests.compare import assert_same
 
 CASES = [
@@ -62,6 +72,15 @@ CASES = [
     (reporting.addon_revenue_share, reporting.ADDON_REVENUE_SHARE_SQL),
     (reporting.repeat_package_rate, reporting.REPEAT_PACKAGE_RATE_SQL),
     (loading.branch_monthly_revenue, loading.BRANCH_MONTHLY_REVENUE_SQL),
+    (loading.update_customer_table, loading.UPDATE_CUSTOMER_TABLE_SQL),
+    (loading.recover_rejected_rows, loading.RECOVER_REJECTED_ROWS_SQL),
+    (changes.build_booking_history, changes.BUILD_BOOKING_HISTORY_SQL),
+    (nightly.nightly_refresh, nightly.NIGHTLY_REFRESH_SQL),
+    (nightly.trace_booking_values, nightly.TRACE_BOOKING_VALUES_SQL),
+    (people.consolidate_customers, people.CONSOLIDATE_CUSTOMERS_SQL),
+    (auditing.audit_booking_data, auditing.AUDIT_BOOKING_DATA_SQL),
+    (summaries.frequent_addon_bundles, summaries.FREQUENT_ADDON_BUNDLES_SQL),
+    (recommending.similar_packages, recommending.SIMILAR_PACKAGES_SQL),
 ]
 
 

@@ -2,8 +2,11 @@
 
 import pytest
 
-from studiobook.operators import recommender, renewal
-from studiobook.plans import recommending, renewing
+from pyspark.sql import functions as F
+
+from studiobook.operators import metrics, recommender, renewal
+from studiobook.plans import campaigns, recommending, renewing
+from studiobook.plans.common import Tables
 
 
 def _no_training(*args, **kwargs):
@@ -30,3 +33,86 @@ def test_missing_model_folder_fails(spark, small_root, tmp_path):
     with pytest.raises(FileNotFoundError):
         renewing.predict_renewal(spark, small_root, str(tmp_path / "out"),
                                  models=str(tmp_path / "none"))
+    with pytest.raises(FileNotFoundError):
+        renewing.monitor_renewal_model(spark, small_root, str(tmp_path / "none"))
+    with pytest.raises(FileNotFoundError):
+        recommending.serve_stored_recommendations(spark, small_root, str(tmp_path / "none"))
+    with pytest.raises(FileNotFoundError):
+        campaigns.build_renewal_campaign(Tables(spark, small_root), str(tmp_path / "none"), "", "")
+
+
+@pytest.fixture(scope="module")
+def renewal_models(spark, small_root, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("renewal"))
+    renewing.train_renewal_model(spark, small_root, folder)
+    return f"{folder}/models"
+
+
+def test_features_of_many_cutoffs_equal_those_of_each(spark, small_root):
+    t = Tables(spark, small_root)
+    cutoffs = renewing.monitored_cutoffs(t.bookings, "2025-01-01", 180)
+    assert [str(c) for c in cutoffs] == [f"2025-0{m}-01" for m in range(1, 8)]
+    at_once = renewal.monthly_renewal_features(t.bookings, t.booking_addon_lines, cutoffs).cache()
+    for cutoff in cutoffs[::3]:
+        one = renewal.prepare_renewal(t.bookings, t.booking_addon_lines, str(cutoff))
+        same = at_once.where(F.col("cutoff") == F.lit(cutoff))
+        assert one.exceptAll(same.select(*one.columns)).isEmpty() and one.count() == same.count()
+
+
+def test_monitoring_agrees_with_the_evaluation(spark, small_root, tmp_path, renewal_models, monkeypatch):
+    monkeypatch.setattr(renewal, "fit_renewal", _no_training)
+    rows = renewing.monitor_renewal_model(spark, small_root, renewal_models, str(tmp_path)).collect()
+    found = {(str(r["cutoff"]), r["split"]): r for r in rows}
+    assert len(found) == 14
+    t = Tables(spark, small_root)
+    for cutoff in ("2025-01-01", "2025-05-01"):
+        test = renewal.with_split(renewing.prepared(t, cutoff)).where("split = 'test'")
+        scored = renewal.predict_renewal(renewal.latest_renewal_model(spark, renewal_models), test)
+        want = metrics.roc_auc(scored.withColumnRenamed("probability", "score")).first()
+        row = found[(cutoff, "test")]
+        assert row["auc"] == pytest.approx(want["auc"]) and row["n_renewed"] == want["n_pos"]
+        assert row["n_customers"] == want["n_pos"] + want["n_neg"]
+
+
+def test_the_better_model_is_published(spark, small_root, tmp_path, renewal_models):
+    def compared(name):
+        report = renewing.retrain_renewal_model(spark, small_root, models, cutoff="2024-07-01",
+                                                out=str(tmp_path / name))
+        return {r["model"]: r for r in report.collect()}
+
+    models = str(tmp_path / "models")
+    t = Tables(spark, small_root)
+    early = renewal.prepare_renewal(t.bookings, t.booking_addon_lines, "2021-03-01")
+    weak = renewal.fit_renewal(early, max_iter=1, max_depth=1)
+    renewal.store_renewal_model(spark, weak, models, "2021-03-01")
+    first = compared("first")
+    assert first["candidate"]["published"] == (first["candidate"]["auc"] > first["in_use"]["auc"])
+    assert first["candidate"]["published"] != first["in_use"]["published"]
+    assert renewal.model_cutoff(spark, models) == (
+        "2024-07-01" if first["candidate"]["published"] else "2021-03-01")
+    second = compared("second")
+    if first["candidate"]["published"]:  # an equal model doesn't replace the one in use
+        assert second["in_use"]["published"] and second["in_use"]["auc"] == first["candidate"]["auc"]
+
+
+def test_serving_leaves_out_what_was_booked_since(spark, small_root, tmp_path, monkeypatch):
+    t = Tables(spark, small_root)
+    early = Tables(spark, small_root, bookings=t.bookings.where("session_at < TIMESTAMP_NTZ '2025-07-01'"))
+    models = str(tmp_path / "models")
+    model, _ = recommending.train_model(early)
+    recommender.save_recommender(model, models)
+    monkeypatch.setattr(recommender, "fit_recommender", _no_training)
+    out = recommending.serve_stored_recommendations(spark, small_root, models, out=str(tmp_path / "out"))
+    booked = {tuple(r) for r in t.bookings.select("customer_id", "package_id").distinct().collect()}
+    known = {r[0] for r in model.customers.select("customer_id").collect()}
+    catalogue = {r[0] for r in t.packages.select("package_id").collect()}
+    lists = {}
+    for r in out.orderBy("customer_id", "rank").collect():
+        lists.setdefault(r["customer_id"], []).append(r)
+    for customer in (r[0] for r in t.customers.select("customer_id").collect()):
+        rows = lists.get(customer, [])
+        new = {p for p in catalogue if (customer, p) not in booked}
+        assert [r["rank"] for r in rows] == list(range(1, min(10, len(new)) + 1))
+        assert {r["package_id"] for r in rows} <= new
+        assert {r["source"] for r in rows} <= {"model" if customer in known else "popular"}
+        assert rows == sorted(rows, key=lambda r: (-r["score"], r["package_id"]))
