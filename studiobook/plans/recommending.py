@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studiobook.functions import month_start
 from studiobook.operators import affinity, details, metrics, popularity, ratings
 from studiobook.operators import recommender as rec
 from studiobook.operators.ordering import best_items
 from studiobook.plans.common import Tables
-from studiobook.session import new_work_dir
-from studiobook.sources.sinks import export_csv, write_snapshot
+from studiobook.session import ensure_checkpoint_dir, new_work_dir
+from studiobook.sources.sinks import export_csv, write_snapshot, write_table
+from studiobook.sources.tables import distinct_bookings
 
 RECOMMEND_MONTH = "2025-12-01"
 TOP_K = 10
@@ -271,7 +273,12 @@ def popularity_recs(train: DataFrame, customers: DataFrame, k: int = TOP_K) -> D
 
     The packages with their counts are filtered and ranked inside each customer's row.
     """
-    counts = train.groupBy("package_id").agg((-F.count("*")).alias("n"))
+    return popular_recs(train.groupBy("package_id").agg((-F.count("*")).alias("n")), train, customers, k)
+
+
+def popular_recs(counts: DataFrame, train: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """Top-``k`` lists by ``counts`` (package_id and its negative number n), without
+    each customer's packages in ``train``."""
     own = train.groupBy("customer_id").agg(F.collect_set("package_id").alias("_own"))
     rows = customers.select("customer_id").distinct().join(own, "customer_id", "left")
     mine = F.coalesce("_own", F.array().cast("array<string>"))
@@ -463,6 +470,50 @@ def serve_stored_recommendations(spark: SparkSession, root: str, models: str, k:
                           f"{folder}/recommendations")
 
 
+BACKTEST_MONTHS = tuple(f"2025-{m:02d}-01" for m in range(7, 13))
+
+
+def backtest_month(t: Tables, month: str, k: int = TOP_K) -> DataFrame:
+    """One row: did customers book in ``month`` what earlier bookings recommend?
+
+    Judged are customers with earlier ratings who booked a catalogue package for the
+    first time.  The popular list goes by the packages' earlier bookings.
+    """
+    start = F.lit(month).cast("date")
+    before = t.bookings.where(F.col("session_at") < start.cast("timestamp_ntz"))
+    rated = ratings.build_ratings(before).checkpoint()
+    train = ratings.augment_negatives(rated, t.packages).select("customer_id", "package_id", "rating")
+    model = rec.fit_recommender(train)
+    catalogue = t.packages.select("package_id")
+    new = (t.bookings.where(month_start("session_at") == start).select("customer_id", "package_id").distinct()
+           .join(catalogue, "package_id", "left_semi")
+           .join(rated, "customer_id", "left_semi")
+           .join(rated, ["customer_id", "package_id"], "left_anti").checkpoint())
+    judged = rated.join(new, "customer_id", "left_semi").checkpoint()
+    counts = catalogue.join(
+        distinct_bookings(before.select("booking_id", "package_id")).groupBy("package_id")
+        .agg((-F.count("*")).alias("n")), "package_id", "left").fillna(0, ["n"])
+    found = []
+    for recs in (rec.recommend_packages(model, judged, t.packages, k), popular_recs(counts, judged, judged, k)):
+        found.append(metrics.ranking_metrics(recs, new, k).where(F.col("customer_id").isNull()).select("hit", "ndcg"))
+    by_model, popular = found
+    return (new.agg(F.count_distinct("customer_id").alias("n_customers")).where("n_customers > 0")
+            .crossJoin(by_model.toDF("hit_model", "ndcg_model")).crossJoin(popular.toDF("hit_popular", "ndcg_popular"))
+            .select(start.alias("month"), "*"))
+
+
+def backtest_recommender(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store, also as CSV, how a model fitted before each late month would have recommended."""
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    folder = out or new_work_dir(spark, "recommender-backtest")
+    for month in BACKTEST_MONTHS:
+        write_table(backtest_month(t, month), f"{folder}/results", "append")
+    results = spark.read.parquet(f"{folder}/results")
+    export_csv(results, f"{folder}/csv", single_file=True)
+    return results
+
+
 GRID_RANKS = (5, 10, 20)
 GRID_REGS = (0.01, 0.1, 1.0)
 
@@ -472,17 +523,18 @@ def tune_recommender_grid(spark: SparkSession, root: str, k: int = TOP_K,
     """Held-out RMSE and NDCG for each (rank, reg) setting; stores the best model.
 
     Settings are fitted one after another: each fit is itself a distributed
-    job, and the grid has only nine points.
+    job, and the grid has only nine points.  Biases, indexes and residuals don't
+    depend on the setting and are computed once.
     """
     t = Tables(spark, root)
     d = rating_data(t)
-    train = ratings.augment_negatives(d.train, t.packages).select(
-        "customer_id", "package_id", "rating").checkpoint()
+    inputs = rec.fit_inputs(ratings.augment_negatives(d.train, t.packages))
+    inputs.residuals = inputs.residuals.checkpoint()
     catalogue = t.packages
     results, models = [], {}
     for rank in GRID_RANKS:
         for reg in GRID_REGS:
-            model = rec.fit_recommender(train, rank=rank, max_iter=10, reg=reg, seed=42)
+            model = rec.fit_factors(inputs, rank=rank, max_iter=10, reg=reg, seed=42)
             err = metrics.rating_metrics(rec.score_pairs(model, d.test)
                                          .withColumnRenamed("score", "prediction")).first()
             ndcg = metrics.ranking_metrics(rec.recommend_packages(model, d.train, catalogue, k),

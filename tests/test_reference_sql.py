@@ -14,6 +14,7 @@ from studiobook.plans import (
     loading,
     nightly,
     people,
+    planning,
     recommending,
     renewing,
     reporting,
@@ -79,6 +80,7 @@ CASES = [
     (nightly.trace_booking_values, nightly.TRACE_BOOKING_VALUES_SQL),
     (people.consolidate_customers, people.CONSOLIDATE_CUSTOMERS_SQL),
     (auditing.audit_booking_data, auditing.AUDIT_BOOKING_DATA_SQL),
+    (planning.studio_occupancy, planning.STUDIO_OCCUPANCY_SQL),
     (summaries.frequent_addon_bundles, summaries.FREQUENT_ADDON_BUNDLES_SQL),
     (recommending.similar_packages, recommending.SIMILAR_PACKAGES_SQL),
 ]
