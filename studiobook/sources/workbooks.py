@@ -87,6 +87,10 @@ def workbook_rows(data: bytes, sheet: str):
             elem.clear()
 
 
+#: Parsed rows that a task holds before it hands them on.
+ROWS_AT_ONCE = 10_000
+
+
 def read_workbooks(spark: SparkSession, folder: str, columns: list[str],
                    sheet: str = "Bookings", pattern: str = "*.xlsx") -> DataFrame:
     """Read every workbook under ``folder`` into text rows.
@@ -104,9 +108,11 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str],
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(folder).select("path", "content"))
 
+    names = ["source_file", "source_row", *columns]
+
     def parse(batches):
+        out = []
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rel = path.split(base, 1)[-1]
                 header: dict[int, str] = {}
@@ -118,6 +124,9 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str],
                     values = [cells.get(where[c]) if c in where else None for c in columns]
                     if any(v is not None for v in values):
                         out.append([rel, rownum, *values])
-            yield pd.DataFrame(out, columns=["source_file", "source_row", *columns])
+                    if len(out) == ROWS_AT_ONCE:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+        yield pd.DataFrame(out, columns=names)
 
     return files.mapInPandas(parse, schema)

@@ -14,25 +14,22 @@ skip them, and their folders may be removed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from studiobook.operators import changes as change_ops
 from studiobook.schemas import BOOKING_CHANGES
-from studiobook.sources.sinks import write_table
-from studiobook.sources.versions import commit_version, latest_version, new_version
-from studiobook.streaming.folds import read_batch_outputs, trigger_options, write_batch_output
+from studiobook.streaming.folds import (
+    compact_folds,
+    state_and_batches,
+    trigger_options,
+    write_batch_output,
+)
 
 
 def _fold(changes: DataFrame) -> DataFrame:
     return change_ops.merge_folds(change_ops.change_folds(changes))
 
 
-def fold_schema(spark: SparkSession) -> T.StructType:
-    return _fold(spark.createDataFrame([], BOOKING_CHANGES)).schema
-
-
 def start_change_stream(spark: SparkSession, source: str, fold_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -50,24 +47,6 @@ def start_change_stream(spark: SparkSession, source: str, fold_root: str, checkp
     return writer.start()
 
 
-def _state_and_batches(spark: SparkSession, bookings: DataFrame, fold_root: str,
-                       states: str | None) -> tuple[DataFrame, DataFrame]:
-    """The newest stored state, else the booking table, and the batches it doesn't hold."""
-    schema = fold_schema(spark)
-    batches = read_batch_outputs(
-        spark, fold_root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
-    version = latest_version(spark, states) if states else None
-    if version is None:
-        return change_ops.stored_folds(bookings), batches
-    held = int(spark.read.parquet(f"{version}/manifest").first()["held_batch"])
-    return (spark.read.schema(schema).parquet(f"{version}/folds"),
-            batches.where(F.col("batch_id") > held))
-
-
-def _merged(state: DataFrame, batches: DataFrame) -> DataFrame:
-    return change_ops.merge_folds(state.unionByName(batches.drop("batch_id")))
-
-
 def current_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
                      states: str | None = None) -> DataFrame:
     """The booking table: the stored rows merged with every stored fold.
@@ -75,8 +54,9 @@ def current_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
     ``states`` is the folder that :func:`compact_bookings` writes to; its newest
     state takes the place of ``bookings`` and of the batches merged into it.
     """
+    state, batches = state_and_batches(change_ops.stored_folds(bookings), fold_root, states)
     return change_ops.resolve_folds(
-        _merged(*_state_and_batches(spark, bookings, fold_root, states)))
+        change_ops.merge_folds(state.unionByName(batches.drop("batch_id"))))
 
 
 def compact_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
@@ -86,13 +66,4 @@ def compact_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
     Returns the number of the last batch that readers skip from now on (-1: none).
     The newest batch may still be replayed after a failure, so it is read again.
     """
-    state, batches = _state_and_batches(spark, bookings, fold_root, states)
-    newest = batches.agg(F.max("batch_id").alias("b")).first()["b"]
-    previous = latest_version(spark, states)
-    if newest is None and previous is not None:
-        return int(spark.read.parquet(f"{previous}/manifest").first()["held_batch"])
-    held = -1 if newest is None else newest - 1
-    version = new_version(states)
-    write_table(_merged(state, batches), f"{version}/folds")
-    commit_version(spark, version, held_batch=held)
-    return held
+    return compact_folds(change_ops.stored_folds(bookings), fold_root, states, change_ops.merge_folds)

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from studiobook.sources.sinks import write_table
+from studiobook.sources.versions import commit_version, latest_version, new_version
 
 
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
@@ -36,3 +43,37 @@ def trigger_options(max_files_per_trigger: int | None) -> dict:
     age = {"maxFileAge": "36500d"}
     return age if max_files_per_trigger is None else {
         **age, "maxFilesPerTrigger": str(max_files_per_trigger)}
+
+
+def state_and_batches(start: DataFrame, fold_root: str,
+                      states: str | None) -> tuple[DataFrame, DataFrame]:
+    """The newest state below ``states``, else ``start``, and the batches it doesn't hold."""
+    spark, schema = start.sparkSession, start.schema
+    batches = read_batch_outputs(
+        spark, fold_root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    version = latest_version(spark, states) if states else None
+    if version is None:
+        return start, batches
+    held = int(spark.read.parquet(f"{version}/manifest").first()["held_batch"])
+    return (spark.read.schema(schema).parquet(f"{version}/folds"),
+            batches.where(F.col("batch_id") > held))
+
+
+def compact_folds(start: DataFrame, fold_root: str, states: str,
+                  merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge all batches into a new state below ``states``.
+
+    Returns the number of the last batch that readers skip from now on (-1: none).
+    The newest batch may still be replayed after a failure, so it is read again.
+    """
+    spark = start.sparkSession
+    state, batches = state_and_batches(start, fold_root, states)
+    newest = batches.agg(F.max("batch_id").alias("b")).first()["b"]
+    previous = latest_version(spark, states)
+    if newest is None and previous is not None:
+        return int(spark.read.parquet(f"{previous}/manifest").first()["held_batch"])
+    held = -1 if newest is None else newest - 1
+    version = new_version(states)
+    write_table(merge(state.unionByName(batches.drop("batch_id"))), f"{version}/folds")
+    commit_version(spark, version, held_batch=held)
+    return held

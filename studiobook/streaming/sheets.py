@@ -17,8 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from studiobook.operators import sheet
 from studiobook.plans.loading import typed_rows
 from studiobook.schemas import SHEET_ROWS, TYPED_SHEET_ROWS
-from studiobook.sources.sinks import write_snapshot
-from studiobook.streaming.folds import read_batch_outputs, trigger_options, write_batch_output
+from studiobook.streaming.folds import (
+    compact_folds,
+    read_batch_outputs,
+    state_and_batches,
+    trigger_options,
+    write_batch_output,
+)
 
 _ORDER = ("source_file", "source_row")
 _REST = [c for c in TYPED_SHEET_ROWS.names if c not in _ORDER and c != "booking_ref"]
@@ -53,10 +58,19 @@ def fold_schema(spark: SparkSession):
     return _fold(spark.createDataFrame([], TYPED_SHEET_ROWS)).schema
 
 
+def _latest(folds: DataFrame) -> DataFrame:
+    return folds.groupBy("booking_ref").agg(F.max("latest").alias("latest"))
+
+
 def staging_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The staging table: one typed valid row per booking_ref, the latest by file and row."""
-    folds = read_batch_outputs(spark, f"{out}/folds", fold_schema(spark))
-    latest = folds.groupBy("booking_ref").agg(F.max("latest").alias("latest"))
+    """The staging table: one typed valid row per booking_ref, the latest by file and row.
+
+    It is the newest merged copy that :func:`compact_staging` wrote, merged with the
+    batches since.
+    """
+    merged, batches = state_and_batches(spark.createDataFrame([], fold_schema(spark)),
+                                        f"{out}/folds", f"{out}/merged")
+    latest = _latest(merged.unionByName(batches.drop("batch_id")))
     return latest.select(*[F.col(f"latest.{c}").alias(c) if c != "booking_ref"
                            else F.col("booking_ref") for c in TYPED_SHEET_ROWS.names])
 
@@ -69,6 +83,10 @@ def quarantine_rows(spark: SparkSession, out: str) -> DataFrame:
         .dropDuplicates(["source_file", "source_row"])
 
 
-def compact_staging(spark: SparkSession, out: str, target: str) -> DataFrame:
-    """Write the current staging table as a new snapshot at ``target``."""
-    return write_snapshot(staging_rows(spark, out), target)
+def compact_staging(spark: SparkSession, out: str) -> int:
+    """Merge the batches into the staging table by booking_ref, as a new copy.
+
+    Returns the last batch that readers skip from now on; see :func:`compact_folds`.
+    """
+    return compact_folds(spark.createDataFrame([], fold_schema(spark)), f"{out}/folds",
+                         f"{out}/merged", _latest)

@@ -114,6 +114,14 @@ def test_sheet_stream_ignores_reuploads(spark, tmp_path):
     assert sorted((r["source_file"], r["source_row"]) for r in
                   sheet_stream.quarantine_rows(spark, out).collect()) == [
         ("a.xlsx", 3), ("b.xlsx", 3)]
+    # The merged copy holds all batches but the newest, whose rows are read again.
+    held = sheet_stream.compact_staging(spark, out)
+    assert held == max(int(d.split("=")[1]) for d in os.listdir(f"{out}/folds") if "=" in d) - 1
+    assert sorted(sheet_stream.staging_rows(spark, out).collect()) == sorted(staged)
+    spark.createDataFrame([row("c.xlsx", 2, "BK-1", "99")], SHEET_ROWS).write.mode("append").parquet(landing)
+    sheet_stream.start_sheet_stream(spark, landing, out, ckpt).awaitTermination()
+    assert {r["booking_ref"]: r["source_file"] for r in sheet_stream.staging_rows(spark, out).collect()} == {
+        1: "c.xlsx"}
 
 
 def test_old_files_and_changes_late_by_exactly_a_day_are_counted(spark, tmp_path):
