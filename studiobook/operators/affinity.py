@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studiobook.session import ensure_checkpoint_dir
+
 #: Packages of one customer that are compared with each other in one row.
 SLICE_ITEMS = 64
 
@@ -65,6 +67,7 @@ def frequent_bundles(details: DataFrame, one_in: int = 5000) -> DataFrame:
     the single add-ons' shares are sent to all tasks; there are at most ``one_in``
     times the mean basket size of them.
     """
+    ensure_checkpoint_dir(details.sparkSession)
     baskets = details.groupBy("booking_id").agg(F.collect_set("addon_id").alias("items")).select("items")
     baskets = baskets.cache()
     n = baskets.count()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.functions import collapse_spaces, normalise_email, phone_digits
-from studiobook.session import ensure_checkpoint_dir
 from studiobook.operators.components import connected_components
 from studiobook.sources.tables import distinct_bookings
 
