@@ -3,7 +3,7 @@
 A passage that was pasted into other texts rarely starts or ends where their
 lines do, so paragraphs are cut by content: before every word whose hash is the
 smallest among its neighbours.  A copied passage is then cut at the same words
-wherever it stands, and one of 50 words holds whole paragraphs of its own.
+wherever it stands, and one of 50 words nearly always holds a whole paragraph.
 Paragraphs with equal shingles form a class; MinHash bands bring classes together
 that may be similar, exact Jaccard similarity decides, and connected components of
 the links say which occurrences repeat the same passage.
@@ -17,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,9 @@ SIMILAR = 0.8
 #: Paragraphs count as repeated where so many words in a row are; lines that many
 #: texts share by custom, such as licence notes, are shorter.
 PASSAGE_WORDS = 16
+#: Around a shorter run of repeated paragraphs, stretches of so many words are compared, each
+#: starting so many words before the last; a common run of 50 words always holds one of them.
+STRETCH_WORDS, STRETCH_STEP = 43, 8
 #: Up to this many paragraphs are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 _TOP = np.uint64(2 ** 64 - 1)
@@ -156,6 +160,41 @@ def _similar_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
         .sortWithinPartitions("leader", "i", "j").mapInArrow(_compare_groups, "leader long, print long")
 
 
+def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the stretches that overlap the given paragraphs of every text."""
+    for batch in batches:
+        owners, firsts, hashes = [], [], []
+        for owner, (text, places) in enumerate(zip(batch.column("text"), batch.column("firsts"), strict=True)):
+            words = text.as_py().encode("utf-8", "surrogatepass").lower().split()
+            for first in places.as_py():
+                for at in range(first, first - STRETCH_WORDS, -STRETCH_STEP):
+                    if 0 <= at <= len(words) - STRETCH_WORDS:
+                        owners.append(owner)
+                        firsts.append(first)
+                        hashes.append(xxhash.xxh3_64_intdigest(b" ".join(words[at:at + STRETCH_WORDS])))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owners, pa.int64())), pa.array(firsts, pa.int32()),
+             pa.array(np.array(hashes, np.uint64).view(np.int64))], ["doc_id", "first_word", "stretch"])
+
+
+def _in_common_runs(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Those paragraphs of ``hits`` around which a long run of words is common to documents.
+
+    The ends of a pasted passage lie inside paragraphs that differ, so a short passage may
+    hold few words in whole paragraphs; the words around them tell it from a customary line.
+    ``low`` becomes the smallest document that shares the run.
+    """
+    places = hits.groupBy("doc_id").agg(F.collect_set("first_word").alias("firsts"))
+    if hits.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    around = stored(texts.join(places, "doc_id").select("doc_id", "text", "firsts").mapInArrow(
+        _stretch_batches, "doc_id long, first_word int, stretch long"), "stretches")
+    common = around.groupBy("stretch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
+        .where("low < high").select("stretch", "low")
+    runs = around.join(common, "stretch").groupBy("doc_id", "first_word").agg(F.min("low").alias("low"))
+    return hits.drop("low").join(runs, ["doc_id", "first_word"]).select(*hits.columns)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every occurrence of a passage that more than one document holds, by paragraphs.
 
@@ -195,9 +234,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("doc_id").orderBy("first_word")
     gap = F.coalesce(F.lag("end_word").over(in_text) != F.col("first_word"), F.lit(True))
     run = Window.partitionBy("doc_id", "run")
-    return (hits.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))
-            .withColumn("words", F.sum(F.col("end_word") - F.col("first_word")).over(run))
-            .where(F.col("words") >= PASSAGE_WORDS)
+    runs = stored(
+        hits.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))
+        .withColumn("words", F.sum(F.col("end_word") - F.col("first_word")).over(run))
+        .select("doc_id", "first_word", "end_word", "passage", "low", "words"), "repeated-runs")
+    long_enough = F.col("words") >= PASSAGE_WORDS
+    return (runs.where(long_enough).unionByName(_in_common_runs(texts, runs.where(~long_enough)))
             .select("doc_id", "first_word", "end_word", "passage", F.col("low").alias("keep_doc_id"),
                     (F.col("doc_id") == F.col("low")).alias("kept")))
 

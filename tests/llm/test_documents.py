@@ -19,6 +19,7 @@ from studiobook.llm import (
     quality,
     sharding,
 )
+from studiobook.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long, key string"
 
@@ -169,6 +170,23 @@ def test_a_pasted_passage_is_found_wherever_it_stands(spark, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_a_passage_is_found_by_its_full_run_of_words(spark):
+    """Made-up texts; the passages have 51 words, but few of them in whole paragraphs."""
+    rng = random.Random(8)
+    rows, n = [], 20
+    while len(rows) < 2 * n:
+        shared = _words(rng, 51)
+        cuts = [c for c in passages.borders(word_hashes(shared)) if 6 <= c <= 45]
+        if len(cuts) > 1 and cuts[-1] - cuts[0] < passages.PASSAGE_WORDS:
+            i = len(rows) // 2
+            rows += [(doc, f"{_words(rng, 30)} {shared} {_words(rng, 30)}") for doc in (i - n, i)]
+    customary = _words(rng, 14)
+    rows += [(2 * n + i, f"{_words(rng, 60)} {customary} {_words(rng, 60)}") for i in range(30)]
+    found = {r["doc_id"]: r["kept"] for r in passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i < 0 for i in range(-n, n)}
+
+
 def test_all_paragraphs_of_a_band_are_compared(spark, monkeypatch):
     """Made-up paragraphs; an unrelated one has the smallest print of the band."""
     rng = random.Random(5)
