@@ -2,8 +2,10 @@
 
 Every source is a queue of shuffled documents that is served at a rate given by
 its weight.  A document's virtual finish time is the number of words its source
-has served up to and including it, divided by the weight.  Reading all queues in
-order of finish time gives the mix; it ends when the word budget is spent.
+has served up to it, half of its own included, divided by the weight.  Reading all
+queues in order of finish time gives the mix; it ends when the word budget is spent.
+A source that has been served as often as allowed is dry, and the others share what
+it leaves.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studiobook.llm.tables import WORD, read, stored, unused_name, whole_text
-from studiobook.operators.ordering import running_totals
+from studiobook.operators.ordering import prefix_sum, running_totals
 
 #: Weights of the sources in name order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -29,12 +31,12 @@ def word_count(text: Column) -> Column:
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                    max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """Word target of every source, and the virtual time at which the mix ends.
+    """Word target of every source.
 
     ``sized`` has source and size.  The targets share the sum of all sizes by
     weight, but none passes ``max_epochs`` times its source; what such a source
     leaves is shared by weight among the others.  With the sources in the order
-    in which they run dry, the end time is the largest of the times at which the
+    in which they run dry, the mix ends at the largest of the times at which the
     budget would be spent if the first 0, 1, 2, ... of them ran dry.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -56,6 +58,31 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
             .select("source", "rank", "weight", "source_size", "target"))
 
 
+def _finish(epoch: Column) -> Column:
+    """Virtual finish time of a document in the given turn (from 0) of its source.
+
+    A document counts as finished once half of its words are served; so every source
+    ends within about half a document of its target, not a whole one below it.
+    """
+    return (F.col("served") - F.col("size") / 2 + epoch * F.col("source_size")) / F.col("weight")
+
+
+def end_of_mix(queues: DataFrame, max_epochs: int = MAX_EPOCHS) -> float | None:
+    """The finish time at which the word budget is spent; None if there are no words.
+
+    All servings are sorted by finish time over range partitions and their words added up.
+    """
+    budget = queues.agg(F.sum("size")).first()[0]
+    if not budget:
+        return None
+    servings = queues.where("source_size > 0").select(
+        "doc_id", "size", "served", "source_size", "weight",
+        F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch")).select(
+        F.struct(_finish(F.col("epoch")).alias("finish"), "doc_id", "epoch", "size").alias("place"), "size")
+    within = F.col("sum_before") + F.col("size") / 2 <= F.lit(budget)
+    return prefix_sum(servings, "place", "size").where(within).agg(F.max("place.finish")).first()[0]
+
+
 def fair_queue(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS,
                max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """How often the mix serves each document, and when for the first time.
@@ -63,8 +90,8 @@ def fair_queue(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHT
     Columns: doc_id, size, source_size, target, epochs, finish_time.  A null
     text has no words, a null source is a source of its own, and a source
     without words is never served.  Each source is shuffled by a seeded hash of
-    doc_id, so reruns agree.  The document at which the mix ends is served if at least
-    half of it fits.  A source's running word count is built from slices
+    doc_id, so reruns agree.  The document at which the budget is spent is served if at
+    least half of it fits.  A source's running word count is built from slices
     of its shuffled order, so a source that holds a third of all rows still
     spreads over many tasks.  Repeated rows count as separate documents; other
     columns are ignored.
@@ -80,13 +107,13 @@ def fair_queue(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHT
         "slice", F.floor((F.shiftright("draw", 32) + 2 ** 31) * slices / 2 ** 32))
     served, _ = running_totals(shuffled, "rank", "slice", ["draw", "doc_id", "size"],
                                {"served": F.col("size")})
-    room = F.col("target") - F.col("served") + F.col("size") / 2
-    rounds = F.floor(room / F.col("source_size")) + 1
-    return served.select(
-        "doc_id", "size", "source_size", "target",
-        F.when(F.col("source_size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_epochs), rounds)))
-        .otherwise(0).cast("int").alias("epochs"),
-        (F.col("served") / F.col("weight")).alias("finish_time"),
+    queues = stored(served, "mix-queues")
+    end = end_of_mix(queues, max_epochs)
+    in_time = [F.when((F.col("source_size") > 0) & (_finish(F.lit(e)) <= F.lit(end).cast("double")), 1)
+               .otherwise(0) for e in range(max_epochs)]
+    return queues.select(
+        "doc_id", "size", "source_size", "target", sum(in_time, F.lit(0)).alias("epochs"),
+        _finish(F.lit(0)).alias("finish_time"),
         (F.col("source_size") / F.col("weight")).alias("epoch_time"))
 
 

@@ -126,6 +126,12 @@ def test_mix_meets_its_targets(docs, nothing):
     assert abs(sum(t for _, t in by_source.index) - plan["size"].sum()) < 1e-3
     assert mixing.mix(docs).count() == plan["epochs"].sum()
     assert mixing.fair_queue(nothing).count() == 0 and mixing.mix(nothing).count() == 0
+    # The servings in order of finish time fill the budget, and the next one would not fit.
+    turns = sorted((r.finish_time + i * r.epoch_time, r.size, i < r.epochs)
+                   for r in plan[plan["source_size"] > 0].itertuples() for i in range(mixing.MAX_EPOCHS))
+    taken = [size for _, size, served in turns if served]
+    assert all(served for _, _, served in turns[:len(taken)])
+    assert sum(taken) - taken[-1] / 2 <= plan["size"].sum() < sum(taken) + turns[len(taken)][1] / 2
 
 
 def test_shards_are_even_and_gapless(docs, rows, nothing):
