@@ -43,14 +43,16 @@ def customer_history(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     b = (distinct_bookings(bookings.select("booking_id", "customer_id", "session_at",
                                            "package_id", "total"))
          .withColumn("_day", session_date("session_at")))
-    numbered, slices = running_totals(
+    numbered, _ = running_totals(
         b, "customer_id", "_day", ["session_at", "booking_id"],
         {"running_spend": F.coalesce(F.col("total"), F.lit(0).cast("decimal(18,2)"))},
         groups=customers.select("customer_id"))
     booked = numbered.select("customer_id", "booking_id", "session_at", "package_id",
                              "total", "seq",
                              F.col("running_spend").cast(MONEY_SUM).alias("running_spend"))
-    idle = (customers.select("customer_id").join(slices, "customer_id", "left_anti")
+    # Who has booked follows from the ids alone, copies included.
+    idle = (customers.select("customer_id")
+            .join(bookings.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", F.lit(None).cast("bigint").alias("booking_id"),
                     F.lit(None).cast("timestamp_ntz").alias("session_at"),
                     F.lit(None).cast("string").alias("package_id"),

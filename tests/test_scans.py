@@ -5,7 +5,7 @@ import io
 
 from studiobook.operators.customers import customer_current_package
 from studiobook.plans.common import Tables
-from studiobook.plans.reporting import dashboard_summary
+from studiobook.plans.reporting import customer_history, dashboard_summary
 
 
 def _pushed(df):
@@ -21,3 +21,11 @@ def test_date_filters_are_pushed(spark, small_root):
     assert any("LessThan(session_at,2025-07-01" in x for x in _pushed(current))
     year = dashboard_summary(spark, small_root)
     assert any("GreaterThanOrEqual(session_at," in x for x in _pushed(year))
+
+
+def test_idle_customers_are_found_from_ids_alone(spark, small_root):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        customer_history(spark, small_root).explain("formatted")
+    read = [x for x in text.getvalue().splitlines() if x.startswith("ReadSchema")]
+    assert "ReadSchema: struct<customer_id:bigint>" in read[-1:]
