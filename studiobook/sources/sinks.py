@@ -57,14 +57,19 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows of an exported CSV file at most.  Quoted line breaks keep readers from
+#: splitting a file, so each is read by one task.
+CSV_FILE_ROWS = 500_000
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export ``df`` as a folder of headed CSV files.
+    """Export ``df`` as a folder of headed CSV files with up to ``CSV_FILE_ROWS`` rows each.
 
     ``single_file`` writes one part file; use it only for small reports, since
     it funnels the data through one task.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    writer = df.coalesce(1).write if single_file else df.write.option("maxRecordsPerFile", CSV_FILE_ROWS)
+    writer.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_options() -> dict:

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from studiobook.schemas import BOOKINGS
+from studiobook.sources import sinks
 from studiobook.sources.csv import read_csv
 from studiobook.sources.sinks import export_csv, read_exported_csv, write_table
 from studiobook.sources.workbooks import column_index, read_workbooks
@@ -126,3 +127,12 @@ def test_partitioned_write_makes_few_files(spark, tmp_path):
     write_table(rows, str(tmp_path / "t"), partition_by=["part"])
     assert len(list((tmp_path / "t").rglob("*.parquet"))) == 20
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3200
+
+
+def test_large_csv_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    rows = spark.range(35).coalesce(1)
+    export_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    back = read_exported_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert sorted(r["id"] for r in back.collect()) == list(range(35))
