@@ -21,7 +21,7 @@ from studiobook.plans.common import Tables
 from studiobook.schemas import CUSTOMERS, LOADED_BOOKINGS, TYPED_SHEET_ROWS
 from studiobook.session import new_work_dir
 from studiobook.sources.sinks import write_snapshot
-from studiobook.sources.tables import conform, distinct_bookings
+from studiobook.sources.tables import by_booking, conform, distinct_bookings
 from studiobook.sources.versions import commit_version, latest_version, new_version
 
 # ---------------------------------------------------------------------------
@@ -422,7 +422,7 @@ def load_sheet_batch(sheet_rows: DataFrame, bookings: DataFrame, customers: Data
                                 F.col("quantity").cast("int").alias("quantity"),
                                 F.lit(None).cast("decimal(18,2)").alias("amount"),
                                 F.lit(None).cast("timestamp_ntz").alias("added_at"))
-    kept_lines = addon_lines.join(staged.select(F.col("booking_ref").alias("booking_id")),
+    kept_lines = by_booking(addon_lines).join(staged.select(F.col("booking_ref").alias("booking_id")),
                                   "booking_id", "left_anti")
     lines = write_snapshot(conform(kept_lines, addon_lines.schema)
                            .unionByName(conform(sheet_lines, addon_lines.schema)),

@@ -36,10 +36,24 @@ def read_table(spark: SparkSession, root: str, name: str,
     return conform(df, schema) if schema is not None else df
 
 
+#: Rows that a task holds, about, when bookings are gathered by id.
+ROWS_PER_TASK = 200_000
+
+
+def by_booking(df: DataFrame, rows: int | None = None, *also: str) -> DataFrame:
+    """``df`` with the rows of a booking, or of a booking and ``also``, in one task.
+
+    A larger table is dealt to more tasks, so the memory of one doesn't grow with it.
+    ``rows`` is the size of ``df`` where it is known or costly to count.
+    """
+    rows = df.count() if rows is None else rows
+    return df.repartition(rows // ROWS_PER_TASK + 1, "booking_id", *also)
+
+
 def distinct_bookings(bookings: DataFrame) -> DataFrame:
     """One row per booking_id; rows that share a booking_id are copies.
 
     Copies are equal in every column, so whole rows are compared: filters on any
     column then reach the scan, which they can't past a choice of one row per key.
     """
-    return bookings.repartition("booking_id").distinct()
+    return by_booking(bookings).distinct()
