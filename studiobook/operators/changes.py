@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studiobook.schemas import BOOKING_STATE
+from studiobook.sources.tables import by_booking
 
 FIELDS = ("customer_id", "package_id", "session_at", "status", "total")
 STATE_COLUMNS = tuple(f.name for f in BOOKING_STATE.fields)
@@ -70,6 +71,22 @@ def merge_folds(folds: DataFrame) -> DataFrame:
     return folds.groupBy("booking_id").agg(*[F.max(c).alias(c) for c in FOLD_COLUMNS])
 
 
+def merge_into_table(stored: DataFrame, fed: DataFrame, rows: int | None = None) -> DataFrame:
+    """One fold per booking from those of a table and of its feed.
+
+    Few stored rows share a booking, so they are gathered before they are merged:
+    no task has to sort its share of the table first.  ``fed`` comes merged, as one
+    booking may have very many changes.
+    """
+    return merge_folds(by_booking(stored.unionByName(fed), rows))
+
+
+def folds_after(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """One fold per booking of the table after ``changes``, deleted ones too."""
+    return merge_into_table(stored_folds(bookings), merge_folds(change_folds(changes)),
+                            bookings.count() + changes.count())
+
+
 def _ord(name: str):
     return F.struct(F.col(f"{name}.phase"), F.col(f"{name}.changed_at"),
                     F.col(f"{name}.change_id"))
@@ -113,8 +130,7 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     delete removes it.  Redelivered changes apply once, and applying the same
     batch again changes nothing.
     """
-    return resolve_folds(merge_folds(
-        stored_folds(bookings).unionByName(change_folds(changes))))
+    return resolve_folds(folds_after(bookings, changes))
 
 
 def bookings_as_of(bookings: DataFrame, changes: DataFrame, instant) -> DataFrame:

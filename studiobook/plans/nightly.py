@@ -115,15 +115,17 @@ def trace_values(loaded: DataFrame, staged: DataFrame, changes: DataFrame) -> Da
 
     The fold of a booking's changes already holds the latest one per field.
     """
-    folds = change_ops.merge_folds(change_ops.stored_folds(_with_session(loaded)).unionByName(
-        change_ops.change_folds(changes))).where(change_ops.is_present())
+    folds = change_ops.folds_after(_with_session(loaded), changes).where(change_ops.is_present())
     names = {"session_at": "booking_date"}
-    fields = folds.select("booking_id", F.explode(F.array(*[F.struct(
+    fields = F.array(*[F.struct(
         F.lit(names.get(f, f)).alias("field"), change_ops.setting_change(f).alias("change_id"))
-        for f in change_ops.FIELDS])).alias("f")).select("booking_id", "f.*")
+        for f in change_ops.FIELDS])
     rows = staged.select(F.col("booking_ref").alias("booking_id"), "source_file", "source_row")
     app = F.col("change_id").isNotNull()
-    return fields.join(rows, "booking_id", "left").select(
+    # Sheet rows are joined per booking, before each becomes a row per field.
+    return folds.select("booking_id", fields.alias("fields")).join(rows, "booking_id", "left").select(
+        "booking_id", F.explode("fields").alias("f"), "source_file", "source_row").select(
+        "booking_id", "f.*", "source_file", "source_row").select(
         "booking_id", "field",
         F.when(app, "app").when(F.col("source_file").isNotNull(), "sheet").otherwise("table")
         .alias("source"), "change_id",

@@ -56,7 +56,7 @@ def current_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,
     """
     state, batches = state_and_batches(change_ops.stored_folds(bookings), fold_root, states)
     return change_ops.resolve_folds(
-        change_ops.merge_folds(state.unionByName(batches.drop("batch_id"))))
+        change_ops.merge_into_table(state, batches.drop("batch_id")))
 
 
 def compact_bookings(spark: SparkSession, bookings: DataFrame, fold_root: str,

@@ -37,3 +37,13 @@ def test_copies_are_removed_in_more_tasks(bookings, capsys):
     loaded = as_loaded_bookings(bookings.unionByName(bookings.limit(5)))
     assert ", 11), REPARTITION_BY_NUM" in _dealt(loaded, capsys)
     assert loaded.count() == 100
+
+
+def test_values_are_traced_in_more_tasks(spark, bookings, changes, capsys):
+    loaded = tables.conform(bookings, LOADED_BOOKINGS)
+    traced = trace_values(loaded, spark.createDataFrame([], TYPED_SHEET_ROWS), changes)
+    plan = _dealt(traced, capsys)
+    assert ", 11), REPARTITION_BY_NUM" in plan
+    # The join comes before the rows per field: in the printed plan, below them.
+    assert plan.index("Generate explode") < plan.index("Join")
+    assert traced.count() == 500 and traced.where("source = 'app'").count() == 1
