@@ -19,17 +19,18 @@ from studiobook.operators.changes import (
     is_present,
     stored_folds,
 )
+from studiobook.sources.tables import by_booking
 
 SLICE = ("booking_id", "day")
 BEFORE_ALL = "0001-01-01"
 
 
-def _slice_starts(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def _slice_starts(bookings: DataFrame, changes: DataFrame, rows: int) -> DataFrame:
     """Per booking and day with changes: the booking as it stood when the day began."""
     at = F.coalesce("anchor.changed_at", "last_update.changed_at")
     folds = change_folds(changes).withColumn("day", F.to_date(at)).unionByName(
         stored_folds(bookings).withColumn("day", F.lit(BEFORE_ALL).cast("date")))
-    days = folds.groupBy(*SLICE).agg(*[F.max(c).alias(c) for c in FOLD_COLUMNS])
+    days = by_booking(folds.groupBy(*SLICE).agg(*[F.max(c).alias(c) for c in FOLD_COLUMNS]), rows)
     earlier = Window.partitionBy("booking_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1)
     carried = days.select(*SLICE, *[F.max(c).over(earlier).alias(c) for c in FOLD_COLUMNS])
@@ -37,7 +38,7 @@ def _slice_starts(bookings: DataFrame, changes: DataFrame) -> DataFrame:
         *SLICE, F.when(is_present(), "stored").otherwise("delete").alias("op"), *folded_fields())
 
 
-def _turning_points(starts: DataFrame, changes: DataFrame) -> DataFrame:
+def _turning_points(starts: DataFrame, changes: DataFrame, rows: int) -> DataFrame:
     """The instants at which a booking appeared, changed a value or went.
 
     Changes of one instant are one step, of which only the outcome counts.
@@ -46,6 +47,7 @@ def _turning_points(starts: DataFrame, changes: DataFrame) -> DataFrame:
                            F.lit(None).cast("bigint").alias("change_id"), "op", *FIELDS).unionByName(
         changes.select("booking_id", F.to_date("changed_at").alias("day"), "changed_at", "change_id",
                        F.lower(F.trim("op")).alias("op"), *FIELDS))
+    events = by_booking(events, rows, "day")
     order = [F.col("changed_at").asc_nulls_first(), F.col("change_id").asc_nulls_first()]
     in_slice = Window.partitionBy(*SLICE).orderBy(*order)
     life = Window.partitionBy(*SLICE, "life").orderBy(*order)
@@ -71,13 +73,15 @@ def booking_history(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     were starts no version, and a booking inserted again after its deletion does.
     """
     changed = changes.select("booking_id").distinct()
-    table = booking_state(bookings).drop("last_change_id").repartition("booking_id").distinct()
+    # A change adds up to two rows, and each is held by several windows at once.
+    rows = 4 * changes.count()
+    table = by_booking(booking_state(bookings).drop("last_change_id")).distinct()
     first = table.select("booking_id", F.lit(BEFORE_ALL).cast("date").alias("day"),
                          F.lit(None).cast("timestamp_ntz").alias("valid_from"),
                          F.lit(True).alias("exists"), *FIELDS)
-    touched = bookings.join(changed, "booking_id", "left_semi")
-    points = first.join(changed, "booking_id", "left_semi").unionByName(
-        _turning_points(_slice_starts(touched, changes), changes))
+    touched = table.join(changed, "booking_id", "left_semi")
+    points = by_booking(first.join(changed, "booking_id", "left_semi").unionByName(
+        _turning_points(_slice_starts(touched, changes, rows), changes, rows)), rows, "day")
     days = points.groupBy(*SLICE).agg(F.count_if("exists").alias("n"), F.min("valid_from").alias("at"))
     by_day = Window.partitionBy("booking_id").orderBy("day")
     around = days.select(

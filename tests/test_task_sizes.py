@@ -47,3 +47,12 @@ def test_values_are_traced_in_more_tasks(spark, bookings, changes, capsys):
     # The join comes before the rows per field: in the printed plan, below them.
     assert plan.index("Generate explode") < plan.index("Join")
     assert traced.count() == 500 and traced.where("source = 'app'").count() == 1
+
+
+def test_history_is_replayed_in_more_tasks(spark, bookings, changes, capsys):
+    many = changes.crossJoin(spark.range(30)).withColumn("booking_id", changes["booking_id"] + 0) \
+        .withColumn("change_id", tables.F.col("id")).drop("id")
+    history = booking_history(bookings, many)
+    assert "day#" in "".join(x for x in _dealt(history, capsys).splitlines()
+                             if ", 13), REPARTITION_BY_NUM" in x)
+    assert history.count() == 101
