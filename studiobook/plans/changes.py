@@ -11,7 +11,7 @@ from studiobook.operators import history, popularity
 from studiobook.plans.common import Tables
 from studiobook.session import new_work_dir
 from studiobook.sources.sinks import write_snapshot, write_table
-from studiobook.sources.tables import distinct_bookings
+from studiobook.sources.tables import by_booking, distinct_bookings
 
 # Reference SQL (DuckDB): the feed applied per booking with window functions.
 APPLY_CHANGES_TEMPLATE = """
@@ -123,8 +123,8 @@ def touched_months(before: DataFrame, after: DataFrame, changes: DataFrame) -> D
     ids = changes.select("booking_id").distinct()
     old = before.join(ids, "booking_id", "left_semi").select(month_start("session_at")
                                                              .alias("month"))
-    new = after.join(ids, "booking_id", "left_semi").select(month_start("session_at")
-                                                            .alias("month"))
+    new = by_booking(after).join(ids, "booking_id", "left_semi").select(
+        month_start("session_at").alias("month"))
     return old.unionByName(new).distinct()
 
 

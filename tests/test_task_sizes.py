@@ -39,6 +39,13 @@ def test_copies_are_removed_in_more_tasks(bookings, capsys):
     assert loaded.count() == 100
 
 
+def test_changes_are_applied_in_more_tasks(bookings, changes, capsys):
+    after = apply_changes(bookings, changes)
+    assert ", 11), REPARTITION_BY_NUM" in _dealt(after, capsys)
+    assert {r["booking_id"] for r in after.where("status = 'done'").collect()} == {5}
+    assert ", 11), REPARTITION_BY_NUM" in _dealt(touched_months(bookings, bookings, changes), capsys)
+
+
 def test_values_are_traced_in_more_tasks(spark, bookings, changes, capsys):
     loaded = tables.conform(bookings, LOADED_BOOKINGS)
     traced = trace_values(loaded, spark.createDataFrame([], TYPED_SHEET_ROWS), changes)
