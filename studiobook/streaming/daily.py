@@ -12,6 +12,9 @@ once the watermark passes its end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +24,22 @@ from studiobook.streaming.folds import read_batch_outputs, trigger_options, writ
 
 LATENESS = "24 hours"
 
+#: Parts of the stream's state at most.  It holds about a day of changes, and every
+#: part costs each batch a task, which reports its state to the driver.
+STATE_PARTITIONS = 24
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in ``STATE_PARTITIONS`` parts at most."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
 
 def _late(col_received="received_at", col_changed="changed_at", lateness: str = LATENESS):
     return F.col(col_received) > F.col(col_changed) + F.expr(f"INTERVAL {lateness}")
@@ -64,8 +83,9 @@ def start_daily_streams(spark: SparkSession, source: str, out: str, checkpoint:
         return writer.trigger(availableNow=True) if available_now else \
             writer.trigger(processingTime="1 minute")
 
-    counts = trig(on_time.writeStream.outputMode("update").foreachBatch(store)
-                  .option("checkpointLocation", f"{checkpoint}/daily")).start()
+    with _few_state_partitions(spark):
+        counts = trig(on_time.writeStream.outputMode("update").foreachBatch(store)
+                      .option("checkpointLocation", f"{checkpoint}/daily")).start()
     late = trig(read().where(_late(lateness=lateness)).writeStream.format("parquet")
                 .option("path", f"{out}/late")
                 .option("checkpointLocation", f"{checkpoint}/late")).start()

@@ -143,3 +143,16 @@ def test_old_files_and_changes_late_by_exactly_a_day_are_counted(spark, tmp_path
         q.awaitTermination()
     counts = {r["day"]: r["n_inserts"] for r in daily_stream.daily_counts(spark, out).collect()}
     assert counts == {dt.date(2025, 3, 2): 2, dt.date(2025, 3, 3): 1}
+
+
+def test_state_of_the_daily_stream_has_few_parts(spark, tmp_path, monkeypatch):
+    """Every part costs each batch a task, so their number must not follow the session's."""
+    monkeypatch.setattr(daily_stream, "STATE_PARTITIONS", 2)
+    _, rows = feed_frames(spark)
+    landing, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    _land(spark, rows, landing)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    for q in daily_stream.start_daily_streams(spark, landing, out, ckpt):
+        q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual == "4"
+    assert sorted(x for x in os.listdir(f"{ckpt}/daily/state/0") if x.isdigit()) == ["0", "1"]
