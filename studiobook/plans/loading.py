@@ -20,6 +20,7 @@ from studiobook.operators import reports, sheet
 from studiobook.plans.common import Tables
 from studiobook.schemas import CUSTOMERS, LOADED_BOOKINGS, TYPED_SHEET_ROWS
 from studiobook.session import new_work_dir
+from studiobook.sources import tables
 from studiobook.sources.sinks import write_snapshot
 from studiobook.sources.tables import by_booking, conform, distinct_bookings
 from studiobook.sources.versions import commit_version, latest_version, new_version
@@ -444,22 +445,39 @@ def etl_load_bookings(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 
+def with_emails(bookings: DataFrame, emails: DataFrame) -> DataFrame:
+    """``bookings`` with the email of their customer; those without one are left out.
+
+    Only few customers, such as walk-ins, can have more bookings than one task should
+    hold.  Their emails are sent to all tasks, so their bookings stay where they are.
+    """
+    known = bookings.where(F.col("customer_id").isNotNull())
+    busy = F.col("customer_id").isin([r["customer_id"] for r in known.groupBy("customer_id").count().where(
+        F.col("count") > tables.ROWS_PER_TASK).collect()])
+    return (known.where(busy).join(F.broadcast(emails.where(busy)), "customer_id").unionByName(
+        tables.in_bounded_tasks(known.where(~busy), bookings.count(), "customer_id").join(emails, "customer_id")))
+
+
 def recover_rows(typed: DataFrame, bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows rejected only for a missing reference, with the bookings they may restate.
 
     A candidate has the row's date and a customer with the row's email.  Rows are
-    matched by one join on date and email, so that no row meets all bookings.
+    matched by one join on date and email, so that no row meets all bookings, and only
+    bookings with the date and email of a row are counted.
     """
+    match = ["same_email", "booking_date"]
     lost = (typed.where(F.col("reasons") == F.array(F.lit("missing_ref"))).drop("valid", "reasons")
-            .distinct().withColumn("same_email", normalise_email("email")))
+            .withColumn("same_email", normalise_email("email")))
+    lost = tables.in_bounded_tasks(lost, lost.count(), *match).distinct()
     emails = customers.select("customer_id", normalise_email("email").alias("same_email"))
-    dated = (bookings.where(F.col("booking_date").isNotNull()).select(
-        F.col("booking_id").alias("candidate"), "customer_id", "booking_date")
-             .join(emails.where(F.col("same_email").isNotNull()), "customer_id"))
-    found = dated.groupBy("same_email", "booking_date").agg(
-        F.count_distinct("candidate").alias("n_candidates"), F.min("candidate").alias("candidate"))
+    dated = with_emails(bookings.where(F.col("booking_date").isNotNull()).select(
+        F.col("booking_id").alias("candidate"), "customer_id", "booking_date"),
+        emails.where(F.col("same_email").isNotNull()))
+    found = (tables.in_bounded_tasks(dated, bookings.count(), *match).join(lost.select(*match), match, "left_semi")
+             .groupBy(*match).agg(F.count_distinct("candidate").alias("n_candidates"),
+                                  F.min("candidate").alias("candidate")))
     n = F.coalesce("n_candidates", F.lit(0))
-    return (lost.join(found, ["same_email", "booking_date"], "left")
+    return (lost.join(found, match, "left")
             .withColumn("n_candidates", n.cast("bigint"))
             .withColumn("outcome", F.when(n == 0, "new").when(n == 1, "matched").otherwise("ambiguous"))
             .withColumn("booking_id", F.when(n == 1, F.col("candidate")))

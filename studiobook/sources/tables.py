@@ -36,18 +36,24 @@ def read_table(spark: SparkSession, root: str, name: str,
     return conform(df, schema) if schema is not None else df
 
 
-#: Rows that a task holds, about, when bookings are gathered by id.
+#: Rows that a task holds, about, when a table is gathered by key.
 ROWS_PER_TASK = 200_000
 
 
+def in_bounded_tasks(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, with equal ``keys`` in one task.
+
+    A larger table is dealt to more tasks, so the memory of one doesn't grow with it.
+    """
+    return df.repartition(rows // ROWS_PER_TASK + 1, *keys)
+
+
 def by_booking(df: DataFrame, rows: int | None = None, *also: str) -> DataFrame:
     """``df`` with the rows of a booking, or of a booking and ``also``, in one task.
 
-    A larger table is dealt to more tasks, so the memory of one doesn't grow with it.
     ``rows`` is the size of ``df`` where it is known or costly to count.
     """
-    rows = df.count() if rows is None else rows
-    return df.repartition(rows // ROWS_PER_TASK + 1, "booking_id", *also)
+    return in_bounded_tasks(df, df.count() if rows is None else rows, "booking_id", *also)
 
 
 def distinct_bookings(bookings: DataFrame) -> DataFrame:

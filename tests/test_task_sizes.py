@@ -7,7 +7,7 @@ import pytest
 from studiobook.operators.changes import apply_changes
 from studiobook.operators.history import booking_history
 from studiobook.plans.changes import touched_months
-from studiobook.plans.loading import as_loaded_bookings
+from studiobook.plans.loading import as_loaded_bookings, recover_rows
 from studiobook.plans.nightly import trace_values
 from studiobook.schemas import BOOKING_CHANGES, BOOKING_STATE, LOADED_BOOKINGS, TYPED_SHEET_ROWS
 from studiobook.sources import tables
@@ -63,3 +63,21 @@ def test_history_is_replayed_in_more_tasks(spark, bookings, changes, capsys):
     assert "day#" in "".join(x for x in _dealt(history, capsys).splitlines()
                              if ", 13), REPARTITION_BY_NUM" in x)
     assert history.count() == 101
+
+
+def test_lost_rows_are_matched_in_more_tasks(spark, bookings, capsys):
+    """Customer 1 has more bookings than a task should hold, customer 2 has one and shares the email."""
+    loaded = tables.conform(bookings.withColumn("customer_id", tables.F.expr("if(booking_id = 7, 2, 1)"))
+                            .withColumn("booking_date", tables.F.expr("date'2025-01-01' + cast(booking_id / 2 as int)")),
+                            LOADED_BOOKINGS)
+    customers = spark.createDataFrame([(1, "a@b.co"), (1, "a@b.co"), (2, " A@b.co"), (3, None)],
+                                      "customer_id long, email string")
+    # Made-up sheet rows; the first comes twice.
+    days = [dt.date(2025, 1, 4), dt.date(2025, 1, 4), dt.date(2024, 1, 1)]
+    typed = spark.createDataFrame(
+        [("x", max(i, 1), "a@b.co", day, ["missing_ref"], False) for i, day in enumerate(days)],
+        "source_file string, source_row long, email string, booking_date date, reasons array<string>, valid boolean")
+    found = recover_rows(typed, loaded, customers)
+    assert ", 11), REPARTITION_BY_NUM" in _dealt(found, capsys)
+    assert sorted((r["source_row"], r["n_candidates"], r["outcome"]) for r in found.collect()) == [
+        (1, 2, "ambiguous"), (2, 0, "new")]
