@@ -10,6 +10,7 @@ from studiobook.operators import recommender, renewal
 from studiobook.plans.common import Tables
 from studiobook.plans.recommending import RECOMMEND_MONTH, addon_tables, with_addons
 from studiobook.plans.renewing import SCORING_CUTOFF
+from studiobook.session import ensure_checkpoint_dir
 from studiobook.sources.sinks import export_csv, write_snapshot
 
 
@@ -22,6 +23,7 @@ def build_renewal_campaign(t: Tables, renewal_models: str, recommenders: str, ou
     add-ons.  The list is stored below ``out`` and exported as headed CSV.
     """
     spark = t.spark
+    ensure_checkpoint_dir(spark)
     model = renewal.latest_renewal_model(spark, renewal_models)
     serving = recommender.latest_recommender(spark, recommenders)
     email = normalise_email("email")
@@ -29,11 +31,14 @@ def build_renewal_campaign(t: Tables, renewal_models: str, recommenders: str, ou
         "customer_id", email.alias("email"))
     chances = renewal.predict_renewal(model, renewal.renewal_features(
         t.bookings, t.booking_addon_lines, SCORING_CUTOFF, horizon_days=None))
-    offers = recommender.serve_recommendations(serving, people, t.bookings, t.packages, k=1)
+    # Both are read twice below; ranking packages for a person is the dearest step.
+    listed = people.join(chances, "customer_id").checkpoint()
+    offers = recommender.serve_recommendations(serving, listed, t.bookings, t.packages, k=1).select(
+        "customer_id", "package_id").checkpoint()
     _, cooc, addon_pop = addon_tables(t)
-    offers = with_addons(offers.select("customer_id", "package_id"), cooc, addon_pop, RECOMMEND_MONTH)
+    offers = with_addons(offers, cooc, addon_pop, RECOMMEND_MONTH)
     stored = write_snapshot(
-        people.join(chances, "customer_id").join(offers, "customer_id", "left")
+        listed.join(offers, "customer_id", "left")
         .select(F.col("customer_id").alias("person_id"), "email", "probability", "renews", "package_id",
                 "addon_ids"), f"{out}/campaign")
     export_csv(stored.withColumn("addon_ids", F.array_join("addon_ids", "+")), f"{out}/csv")

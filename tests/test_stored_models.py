@@ -116,3 +116,18 @@ def test_serving_leaves_out_what_was_booked_since(spark, small_root, tmp_path, m
         assert {r["package_id"] for r in rows} <= new
         assert {r["source"] for r in rows} <= {"model" if customer in known else "popular"}
         assert rows == sorted(rows, key=lambda r: (-r["score"], r["package_id"]))
+
+
+def test_campaign_ranks_packages_only_for_the_people_it_lists(spark, small_root, tmp_path, renewal_models, monkeypatch):
+    t = Tables(spark, small_root)
+    models = str(tmp_path / "models")
+    recommender.save_recommender(recommending.train_model(t)[0], models)
+    served, serve = [], recommender.serve_recommendations
+
+    def noted(model, customers, *args, **options):
+        served.extend(r["customer_id"] for r in customers.collect())
+        return serve(model, customers, *args, **options)
+
+    monkeypatch.setattr(recommender, "serve_recommendations", noted)
+    listed = campaigns.build_renewal_campaign(t, renewal_models, models, str(tmp_path / "out"))
+    assert served and sorted(served) == sorted(r["person_id"] for r in listed.collect())
